@@ -142,10 +142,11 @@ def top_hits(hits: DataFrame, seen: DataFrame, k: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "track_id", "song", "performer", "popularity")
 
 
-def render_announcement(top: DataFrame, week: dt.date, header: str = DEFAULT_HEADER) -> DataFrame:
+def render_announcement(top: DataFrame, week: dt.date | Column, header: str = DEFAULT_HEADER) -> DataFrame:
     """One row: ``week`` and the message (header, blank line, one 'song by performer' line per hit)."""
     lines = top.agg(
         F.sort_array(F.collect_list(F.struct("position", F.concat(F.col("song"), F.lit(" by "), F.col("performer"), F.lit("\n")).alias("line")))).alias("l")
     )
     body = F.coalesce(F.array_join(F.transform("l", lambda x: x["line"]), ""), F.lit(""))
-    return lines.select(F.lit(week).alias("week"), F.concat(F.lit(header + "\n\n"), body).alias("message"))
+    week_col = week if isinstance(week, Column) else F.lit(week)
+    return lines.select(week_col.alias("week"), F.concat(F.lit(header + "\n\n"), body).alias("message"))
