@@ -23,8 +23,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartcast.functions import reference_sql as R
 from chartcast.functions.text import clean_post, remove_subject, subject_tokens
+from chartcast.operators.charts import SONG_FEATURES_BASE_CTE
 from chartcast.operators.common import first_per_group, small_enough, top_n_per_group
+from chartcast.sources.ingest import INGEST_TWEETS_SQL
 
 LOOKBACK_DAYS = 14
 GRAM = 3
@@ -131,3 +134,41 @@ def lookback_windows(base: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         F.date_format(since, "yyyy-MM-dd").alias("since_text"),
         F.date_format("week", "yyyy-MM-dd").alias("until_text"),
     )
+
+
+# --- reference SQL (DuckDB): a full comparison of every song with every post in its window ---
+
+POST_PAIRS_CTE = f"""{SONG_FEATURES_BASE_CTE},
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY song, performer, week) AS rn
+        FROM base) WHERE rn = 1),
+subj AS (SELECT song_id, song, performer, week, list_distinct(list_filter(regexp_split_to_array(
+           lower(song || ' ' || performer), '{R.WS}+'), lambda t: t <> '')) AS toks FROM one),
+posts AS ({INGEST_TWEETS_SQL}),
+pairs AS (SELECT s.song_id, s.song, s.performer, p.tweet_id, p.created_at, p.text
+          FROM subj s JOIN posts p ON p.created_at >= s.week - INTERVAL 14 DAY AND p.created_at < s.week
+          WHERE len(s.toks) > 0 AND list_bool_and(list_transform(s.toks, lambda t: contains(lower(p.text), t)))),
+capped AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY song_id
+           ORDER BY created_at DESC, tweet_id DESC) AS INTEGER) AS rank FROM pairs) WHERE rank <= 100)"""
+
+TWEETS_FOR_SONGS_SQL = f"WITH {POST_PAIRS_CTE} SELECT song_id, tweet_id, created_at, text FROM pairs"
+
+CAP_TWEETS_SQL = f"WITH {POST_PAIRS_CTE} SELECT song_id, tweet_id, created_at, text, rank FROM capped"
+
+CLEAN_TWEETS_SQL = f"SELECT tweet_id, {R.clean_post('text')} AS clean FROM ({INGEST_TWEETS_SQL})"
+
+_REST = R.strip_ws("replace(replace(replace(c.clean, lower(k.song), ''), lower(k.performer), ''), '-', '')")
+
+REMOVE_SUBJECT_SQL = f"""
+WITH {POST_PAIRS_CTE},
+c AS (SELECT tweet_id, {R.clean_post('text')} AS clean FROM posts)
+SELECT song_id, tweet_id, rest FROM (
+  SELECT k.song_id, k.tweet_id, {_REST} AS rest FROM capped k JOIN c ON k.tweet_id = c.tweet_id)
+WHERE length(rest) > 0
+"""
+
+LOOKBACK_WINDOWS_SQL = f"""
+WITH {SONG_FEATURES_BASE_CTE}
+SELECT song_id, song, CAST(week - INTERVAL 14 DAY AS DATE) AS since, week AS until,
+       strftime(week - INTERVAL 14 DAY, '%Y-%m-%d') AS since_text, strftime(week, '%Y-%m-%d') AS until_text
+FROM base
+"""

@@ -75,3 +75,17 @@ def chart_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def rising_at_peak(spark: SparkSession, root: str) -> DataFrame:
     return ops.rising_at_peak(chart_snapshot(spark, root))
+
+
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    from chartcast.operators.quality import profile_tables as profile
+    from chartcast.sources.schemas import PROFILED_TABLES
+
+    t = Tables(spark, root)
+    return profile(spark, {name: t.get(name) for name in PROFILED_TABLES})
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    from chartcast.operators.quality import null_counts as count_nulls
+
+    return count_nulls(Tables(spark, root).audio_features)
