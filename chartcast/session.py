@@ -23,9 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "chartcast") -> SparkSession:
-    """Create (or reuse) a session with the package's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "chartcast", driver_memory: str = "8g"
+) -> SparkSession:
+    """Create (or reuse) a local session with the package's recommended settings."""
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
