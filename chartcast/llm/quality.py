@@ -91,45 +91,46 @@ def vector(stats: Column) -> Column:
     return F.array(*[values[name] / spread for name, spread in SPREADS.items()])
 
 
-def squared_distance(x: Column, centre: Column, factor: Column) -> Column:
-    """Squared Mahalanobis distance, by forward substitution in the covariance's Cholesky factor."""
-    solved: list[Column] = []
-    for i in range(len(NAMES)):
-        rest = x[i] - centre[i]
-        for j in range(i):
-            rest = rest - factor[PAIRS.index((i, j))] * solved[j]
-        solved.append(rest / factor[PAIRS.index((i, i))])
-    return sum((z * z for z in solved[1:]), solved[0] * solved[0])
+def squared_distance(x: Column, centre: Column, whitening: Column) -> Column:
+    """Squared Mahalanobis distance: the squared length of the whitened difference from the centre."""
+    apart = [x[i] - centre[i] for i in range(len(NAMES))]
+    rows = [sum((whitening[PAIRS.index((i, j))] * apart[j] for j in range(i)), whitening[PAIRS.index((i, i))] * apart[i]) for i in range(len(NAMES))]
+    return sum((F.pow(row, F.lit(2.0)) for row in rows[1:]), F.pow(rows[0], F.lit(2.0)))
 
 
-def with_factor(moments: DataFrame) -> DataFrame:
-    """Replace the covariances ``c0, c1, ...`` by the array ``factor``, the lower Cholesky factor row by row.
+def with_whitening(moments: DataFrame) -> DataFrame:
+    """Replace the covariances ``c..`` by the array ``whitening``: the inverse of their Cholesky factor, row by row.
 
     One is added to every variance: the assumed spreads, in which the vectors are measured.
     """
-    for i, j in PAIRS:
-        rest = F.coalesce(F.col(f"c{i}{j}"), F.lit(0.0)) + (1 if i == j else 0)
-        for k in range(j):
-            rest = rest - F.col(f"f{i}{k}") * F.col(f"f{j}{k}")
-        moments = moments.withColumn(f"f{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"f{j}{j}"))
-    return moments.select("group", "centre", F.array(*[F.col(f"f{i}{j}") for i, j in PAIRS]).alias("factor"))
+    size, col = range(len(NAMES)), lambda kind, i, j: F.col(f"{kind}{i}{j}")
+    dot = lambda products: sum(products, F.lit(0.0))
+    for j in size:
+        rest = F.coalesce(col("c", j, j), F.lit(0.0)) + 1 - dot(col("f", j, k) * col("f", j, k) for k in range(j))
+        moments = moments.withColumn(f"f{j}{j}", F.sqrt(rest))
+        below = {f"f{i}{j}": (F.coalesce(col("c", i, j), F.lit(0.0)) - dot(col("f", i, k) * col("f", j, k) for k in range(j))) / col("f", j, j) for i in size if i > j}
+        moments = moments.withColumns(below) if below else moments
+    for i in size:
+        inverse = {f"w{i}{j}": -dot(col("f", i, k) * col("w", k, j) for k in range(j, i)) / col("f", i, i) for j in range(i)}
+        moments = moments.withColumns(inverse | {f"w{i}{i}": 1 / col("f", i, i)})
+    return moments.select("group", "centre", F.array(*[col("w", i, j) for i, j in PAIRS]).alias("whitening"))
 
 
 def fit(vectors: DataFrame) -> DataFrame:
-    """``centre`` and ``factor`` for each ``group`` of ``vectors``, from the column ``x``."""
+    """``centre`` and ``whitening`` for each ``group`` of ``vectors``, from the column ``x``."""
     each = range(len(NAMES))
     flat = vectors.select("group", *[F.col("x")[i].alias(f"x{i}") for i in each])
     x = F.array(*[f"x{i}" for i in each])
     unit = F.array(*[F.lit(float(i == j)) for i, j in PAIRS])
     medians = flat.groupBy("group").agg(F.array(*[F.percentile_approx(f"x{i}", 0.5) for i in each]).alias("centre"))
-    groups = stored(medians.withColumn("factor", unit), "estimates")
+    groups = stored(medians.withColumn("whitening", unit), "estimates")
     for _ in range(REFITS):
-        measured = flat.join(groups, "group").select(flat["*"], squared_distance(x, F.col("centre"), F.col("factor")).alias("d"))
+        measured = flat.join(groups, "group").select(flat["*"], squared_distance(x, F.col("centre"), F.col("whitening")).alias("d"))
         reach = stored(measured.groupBy("group").agg(F.percentile_approx("d", CORE_SHARE).alias("reach")), "reaches")
         moments = measured.join(reach, "group").filter("d <= reach").groupBy("group").agg(
             F.array(*[F.avg(f"x{i}") for i in each]).alias("centre"), *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS]
         )
-        groups = stored(with_factor(moments), "estimates")
+        groups = stored(with_whitening(moments), "estimates")
     return groups
 
 
@@ -144,12 +145,12 @@ def estimates(measured: DataFrame) -> DataFrame:
 
 def with_verdict(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the boolean ``_kept`` to documents that have ``_stats``."""
-    fitted = F.struct("centre", "factor")
+    fitted = F.struct("centre", "whitening")
     own = groups.select(F.col("group").alias("_own"), fitted.alias("_own_fit"))
     rest = groups.select(F.col("group").alias("_rest"), fitted.alias("_rest_fit"))
     joined = docs.join(own, F.expr(SOURCE_GROUP) == F.col("_own"), "left").join(rest, F.expr(LANGUAGE_GROUP) == F.col("_rest"), "left")
     estimate = F.coalesce("_own_fit", "_rest_fit")
-    distance = squared_distance(vector(F.col("_stats")), estimate["centre"], estimate["factor"])
+    distance = squared_distance(vector(F.col("_stats")), estimate["centre"], estimate["whitening"])
     kept = ~base_failed(F.col("_stats")) & (distance <= MAX_DISTANCE**2)
     return joined.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_own", "_own_fit", "_rest", "_rest_fit")
 
