@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Chart week text is month/day/year without padding, with a four- or two-digit year.
-WEEK_ID_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+WEEK_ID_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
 # Two-digit years below this pivot belong to the 2000s, the rest to the 1900s.
 TWO_DIGIT_YEAR_PIVOT = 69
 
@@ -32,17 +32,9 @@ def parse_week(week_id: Column) -> Column:
         .otherwise(year_num + 1900)
     )
     iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(week_id.rlike(WEEK_ID_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(week_id.rlike(WEEK_ID_PATTERN) & (year > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def in_range(week: Column, start: dt.date = STUDY_START, end: dt.date = STUDY_END) -> Column:
     """True when ``week`` lies in [start, end], both ends included."""
     return week.between(F.lit(start), F.lit(end))
-
-
-def lookback_since(week: Column, days: int = 14) -> Column:
-    return F.date_sub(week, days)
-
-
-def iso_text(day: Column) -> Column:
-    return F.date_format(day, "yyyy-MM-dd")

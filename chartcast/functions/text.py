@@ -177,9 +177,9 @@ def count_occurrences(text: Column, needle: str) -> Column:
 
 def letter_tokens(text: Column) -> Column:
     """Maximal runs of Unicode letters, lower-cased."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), 1)
+    return F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1), F.lower)
 
 
 def word_tokens(text: Column) -> Column:
     """Maximal runs of letters or apostrophes, lower-cased (the sentiment units' words)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}']+)"), 1)
+    return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}']+)"), 1), F.lower)

@@ -191,6 +191,7 @@ def slice_songs(base: DataFrame, start: int = 0, stop: int = 2306) -> DataFrame:
 def exclude_titles(chart: DataFrame, titles: list[str]) -> DataFrame:
     """Distinct songs whose title is not one of ``titles``; songs without a title stay."""
     songs = chart.select("song_id", "song").distinct()
+    titles = [title for title in titles if title is not None]
     if not titles:
         return songs
     return songs.filter(F.col("song").isNull() | ~F.col("song").isin(titles))

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Resource tables (lexicons, stop lists, vocabularies) are shipped to every task only
-# when their row count stays below this bound; larger ones take a shuffle join instead.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order``.
@@ -57,11 +53,6 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
     )
 
 
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts only up to limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def lower_trim(c: Column) -> Column:
     """Lower-case (full Unicode) and strip surrounding white space: the loose match key."""
     return F.regexp_replace(F.lower(c), r"(?U)^\s+|\s+$", "")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartcast.functions.text import letter_tokens
-from chartcast.operators.common import first_per_group, lower_trim, small_enough
+from chartcast.operators.common import first_per_group, lower_trim
 
 MIN_TOKEN = 4
 MAX_TOKEN = 15
@@ -18,8 +18,6 @@ FREQUENT_LIMIT = 750
 NO_BELOW = 15
 NO_ABOVE = 0.5
 KEEP_N = 100_000
-# Stop lists are shipped to the tasks as a literal list up to this size.
-STOPWORD_LITERAL_LIMIT = 10_000
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
@@ -30,18 +28,14 @@ def stopword_set(stopwords: DataFrame) -> DataFrame:
 def tokenize_documents(docs: DataFrame, stopwords: DataFrame, text_col: str = "lyrics") -> DataFrame:
     """``(doc_id, pos, token)``: letter runs of 4 to 15 characters that are not stop words.
 
-    ``pos`` counts kept tokens from 0. A small stop list filters each document's token
-    array in place (no shuffle); a large one is anti-joined and the positions renumbered.
+    ``pos`` counts kept tokens from 0.
     """
     tokens = F.filter(
         letter_tokens(F.col(text_col)), lambda t: (F.length(t) >= MIN_TOKEN) & (F.length(t) <= MAX_TOKEN)
     )
-    stops = stopword_set(stopwords)
-    if small_enough(stops, STOPWORD_LITERAL_LIMIT):
-        listed = sorted(r[0] for r in stops.collect())
-        kept = F.filter(tokens, lambda t: ~F.array_contains(F.array(*[F.lit(w) for w in listed]), t)) if listed else tokens
-        return docs.select("doc_id", F.posexplode(kept).alias("pos", "token")).withColumn("pos", F.col("pos").cast("int"))
-    exploded = docs.select("doc_id", F.posexplode(tokens).alias("raw_pos", "token")).join(stops, "token", "left_anti")
+    exploded = docs.select("doc_id", F.posexplode(tokens).alias("raw_pos", "token")).join(
+        stopword_set(stopwords), "token", "left_anti"
+    )
     w = Window.partitionBy("doc_id").orderBy("raw_pos")
     return exploded.select("doc_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "token")
 
@@ -60,7 +54,6 @@ def normalize_vocabulary(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     suffixes = rules.filter(F.col("rule_kind") == "suffix").select(
         F.col("source").alias("ending"), F.col("target").alias("replacement"), "min_stem"
     )
-    suffixes = F.broadcast(suffixes) if small_enough(suffixes) else suffixes
     n = F.length("lemma")
     endings = with_lemma.select(
         "token",
@@ -79,8 +72,7 @@ def normalize_vocabulary(tokens: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def with_terms(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    vocab = F.broadcast(vocabulary) if small_enough(vocabulary) else vocabulary
-    return tokens.join(vocab, "token").select("doc_id", "pos", "term")
+    return tokens.join(vocabulary, "token").select("doc_id", "pos", "term")
 
 
 def frequent_terms(terms: DataFrame, limit: int = FREQUENT_LIMIT) -> DataFrame:
@@ -89,7 +81,7 @@ def frequent_terms(terms: DataFrame, limit: int = FREQUENT_LIMIT) -> DataFrame:
 
 
 def remove_frequent_terms(terms: DataFrame, frequent: DataFrame) -> DataFrame:
-    return terms.join(F.broadcast(frequent.select("term")) if small_enough(frequent) else frequent.select("term"), "term", "left_anti").select("doc_id", "pos", "term")
+    return terms.join(frequent.select("term"), "term", "left_anti").select("doc_id", "pos", "term")
 
 
 def preprocess(docs: DataFrame, kept_terms: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcast.functions.text import letter_tokens
-from chartcast.operators.common import small_enough
 from chartcast.operators.tweets import substrings_of_length
 
 ENGLISH = "en"
@@ -34,10 +33,6 @@ def _languages(samples: DataFrame) -> list[str]:
     return sorted(r[0] for r in samples.select("lang").distinct().collect())
 
 
-def _hinted(resource: DataFrame) -> DataFrame:
-    return F.broadcast(resource) if small_enough(resource) else resource
-
-
 def english_gate(texts: DataFrame, samples: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
     """Per text: ``n_en`` English-vocabulary tokens and ``english``.
 
@@ -45,11 +40,9 @@ def english_gate(texts: DataFrame, samples: DataFrame, id_cols: list[str], text_
     every other language. Texts without tokens get ``n_en = 0`` and ``english = false``.
     """
     langs = _languages(samples)
-    vocab = _hinted(sample_vocabulary(samples))
-    tokens = texts.select(*id_cols, F.explode(letter_tokens(F.col(text_col))).alias("token"))
-    hits = tokens.join(vocab, "token").select(*id_cols, "lang")
-    zeros = texts.select(*id_cols, F.lit(None).cast("string").alias("lang"))
-    counts = hits.unionByName(zeros).groupBy(*id_cols).agg(
+    # Texts without tokens, and tokens that no language knows, keep a row without a language.
+    tokens = texts.select(*id_cols, F.explode_outer(letter_tokens(F.col(text_col))).alias("token"))
+    counts = tokens.join(sample_vocabulary(samples), "token", "left").groupBy(*id_cols).agg(
         *[F.count_if(F.col("lang") == lang).cast("int").alias(f"n_{lang}") for lang in langs]
     )
     n_en = F.col(f"n_{ENGLISH}") if ENGLISH in langs else F.lit(0)
@@ -90,14 +83,20 @@ def fit_char_profiles(samples: DataFrame) -> DataFrame:
 
 
 def detect_language(texts: DataFrame, profiles: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
-    """Most likely language of each text; null when the text holds no letter."""
-    grams = texts.select(*id_cols, F.explode(char_ngrams(F.col(text_col))).alias("gram"))
-    per_gram = grams.groupBy(*id_cols, "gram").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_gram.groupBy(*id_cols).agg(F.sum("n").alias("n_total"))
-    matched = per_gram.join(_hinted(profiles), "gram")
-    scores = matched.groupBy(*id_cols, "lang").agg(
-        F.sum(F.col("n") * F.col("log_count")).alias("s"), F.first("log_norm").alias("log_norm")
+    """Most likely language of each text; null when the text holds no letter.
+
+    Every language is scored for every text, also where none of its n-grams occurs.
+    """
+    # One row for each language of the samples.
+    norms = {r["lang"]: r["log_norm"] for r in profiles.groupBy("lang").agg(F.first("log_norm").alias("log_norm")).collect()}
+    langs = sorted(norms)
+    by_gram = profiles.groupBy("gram").agg(
+        F.array(*[F.coalesce(F.max(F.when(F.col("lang") == lang, F.col("log_count"))), F.lit(0.0)) for lang in langs]).alias("counts")
+    )
+    grams = texts.select(*id_cols, F.explode_outer(char_ngrams(F.col(text_col))).alias("gram"))
+    sums = grams.join(by_gram, "gram", "left").groupBy(*id_cols).agg(
+        F.count("gram").alias("n"), *[F.coalesce(F.sum(F.col("counts")[k]), F.lit(0.0)).alias(f"s{k}") for k in range(len(langs))]
     )
-    scored = scores.join(totals, id_cols).withColumn("score", F.col("s") - F.col("n_total") * F.col("log_norm"))
-    best = scored.groupBy(*id_cols).agg(F.max_by("lang", F.struct("score", F.col("lang"))).alias("lang"))
-    return texts.select(*id_cols).join(best, id_cols, "left")
+    scores = [F.struct((F.col(f"s{k}") - F.col("n") * norms[lang]).alias("score"), F.lit(lang).alias("lang")) for k, lang in enumerate(langs)]
+    best = F.array_max(F.array(*scores))["lang"] if scores else F.lit(None).cast("string")
+    return sums.select(*id_cols, F.when(F.col("n") > 0, best).alias("lang"))

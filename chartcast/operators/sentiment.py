@@ -6,9 +6,9 @@ further from zero, each negator among the three tokens before it multiplies it b
 -0.74, and in a unit containing 'but' valences before the first 'but' are halved and
 those after it are multiplied by 1.5. The sum ``s`` becomes ``s / sqrt(s^2 + 15)``.
 
-Tokens are exploded inside their partition together with their three predecessors,
-joined to the word lexicon by hash, and summed per unit with map-side partial
-aggregation: the shuffle carries one partial sum per unit, never the tokens.
+Tokens are exploded inside their partition together with their three predecessors, which
+are looked up in the lexicon like the tokens themselves, and summed per unit with map-side
+partial aggregation: the shuffle carries one partial sum per unit, never the tokens.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcast.functions.text import word_tokens
-from chartcast.operators.common import first_per_group, small_enough
+from chartcast.operators.common import first_per_group
 
 NEGATION_FACTOR = -0.74
 BEFORE_BUT = 0.5
 AFTER_BUT = 1.5
 NORMALISATION_ALPHA = 15.0
 CONTRAST_WORD = "but"
-# Negators and boosters are closed word classes; larger lists indicate a wrong table.
-FUNCTION_WORD_LIMIT = 10_000
 
 
 def normalise_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -37,57 +35,36 @@ def normalise_lexicon(lexicon: DataFrame) -> DataFrame:
     return best.select(F.col("lower_token").alias("token"), "kind", "valence_milli")
 
 
-def _function_words(lex: DataFrame) -> tuple[list[str], dict[str, float]]:
-    rows = lex.filter(F.col("kind").isin("negator", "booster")).limit(FUNCTION_WORD_LIMIT + 1).collect()
-    if len(rows) > FUNCTION_WORD_LIMIT:
-        raise ValueError(f"more than {FUNCTION_WORD_LIMIT} negators and boosters in the lexicon")
-    negators = sorted(r["token"] for r in rows if r["kind"] == "negator")
-    boosters = {r["token"]: (r["valence_milli"] or 0) / 1000.0 for r in rows if r["kind"] == "booster"}
-    return negators, boosters
-
-
-def _booster_value(prev: Column, boosters: dict[str, float]) -> Column:
-    expr = None
-    for token, value in sorted(boosters.items()):
-        expr = (F.when(prev == token, F.lit(value))) if expr is None else expr.when(prev == token, F.lit(value))
-    return F.lit(None).cast("double") if expr is None else expr
-
-
 def score_units(units: DataFrame, lexicon: DataFrame, id_cols: list[str], text_col: str) -> DataFrame:
     """Compound score in [-1, 1] of every unit, rounded to four places (0 without lexicon words)."""
     lex = normalise_lexicon(lexicon)
-    negators, boosters = _function_words(lex)
-    words = lex.filter(F.col("kind") == "word").select(
-        "token", (F.col("valence_milli") / F.lit(1000.0)).alias("base")
-    )
-    words = F.broadcast(words) if small_enough(words) else words
+    value = F.coalesce("valence_milli", F.lit(0)) / F.lit(1000.0)
+
+    def listed(kind: str, key: str, name: str) -> DataFrame:
+        return lex.filter(F.col("kind") == kind).select(F.col("token").alias(key), value.alias(name))
 
     toks = units.select(*id_cols, word_tokens(F.col(text_col)).alias("toks"))
     toks = toks.withColumn("but_at", F.array_position("toks", F.lit(CONTRAST_WORD)) - 1)
-    exploded = toks.select(*id_cols, "toks", "but_at", F.posexplode("toks").alias("pos", "token"))
-    with_ctx = exploded.select(
-        *id_cols,
-        "pos",
-        "token",
-        "but_at",
-        *[F.get(F.col("toks"), F.col("pos") - k).alias(f"prev{k}") for k in (1, 2, 3)],
+    # A unit without tokens keeps one row, so that it gets a score too.
+    exploded = toks.select(*id_cols, "toks", "but_at", F.posexplode_outer("toks").alias("pos", "token"))
+    found = exploded.join(listed("word", "token", "base"), "token", "left").select(
+        *id_cols, "pos", "but_at", "base",
+        # Only lexicon words need their predecessors.
+        *[F.when(F.col("base").isNotNull(), F.get("toks", F.col("pos") - k)).alias(f"prev{k}") for k in (1, 2, 3)],
     )
-    hits = with_ctx.join(words, "token")
-    boost = _booster_value(F.col("prev1"), boosters)
-    boosted = F.when(boost.isNotNull(), F.col("base") + F.signum("base") * boost).otherwise(F.col("base"))
-    n_neg = sum(
-        (F.coalesce(F.col(f"prev{k}").isin(negators), F.lit(False))).cast("int") for k in (1, 2, 3)
-    ) if negators else F.lit(0)
-    negated = boosted * F.pow(F.lit(NEGATION_FACTOR), n_neg)
+    found = found.join(listed("booster", "prev1", "boost"), "prev1", "left")
+    for k in (1, 2, 3):
+        found = found.join(listed("negator", f"prev{k}", f"neg{k}"), f"prev{k}", "left")
+    boosted = F.col("base") + F.signum("base") * F.coalesce("boost", F.lit(0.0))
+    n_neg = sum((F.col(f"neg{k}").isNotNull().cast("int") for k in (2, 3)), F.col("neg1").isNotNull().cast("int"))
     contrast = (
         F.when(F.col("but_at") < 0, F.lit(1.0))
         .when(F.col("pos") < F.col("but_at"), F.lit(BEFORE_BUT))
         .when(F.col("pos") > F.col("but_at"), F.lit(AFTER_BUT))
         .otherwise(F.lit(1.0))
     )
-    contributions = hits.select(*id_cols, (negated * contrast).alias("v"))
-    zeros = units.select(*id_cols, F.lit(0.0).alias("v"))
-    sums = contributions.unionByName(zeros).groupBy(*id_cols).agg(F.sum("v").alias("s"))
+    contribution = F.coalesce(boosted * F.pow(F.lit(NEGATION_FACTOR), n_neg) * contrast, F.lit(0.0))
+    sums = found.groupBy(*id_cols).agg(F.sum(contribution).alias("s"))
     compound = F.round(F.col("s") / F.sqrt(F.col("s") * F.col("s") + F.lit(NORMALISATION_ALPHA)), 4)
     return sums.select(*id_cols, compound.alias("compound"))
 

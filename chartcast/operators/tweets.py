@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chartcast.functions import reference_sql as R
 from chartcast.functions.text import clean_post, remove_subject, subject_tokens
 from chartcast.operators.charts import SONG_FEATURES_BASE_CTE
-from chartcast.operators.common import first_per_group, small_enough, top_n_per_group
+from chartcast.operators.common import first_per_group, top_n_per_group
 from chartcast.sources.ingest import INGEST_TWEETS_SQL
 
 LOOKBACK_DAYS = 14
@@ -67,32 +67,41 @@ def song_subjects(songs: DataFrame) -> DataFrame:
 
 
 def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Distinct (song_id, tweet_id) pairs of posts naming the song within ``days`` before its week."""
-    subjects = song_subjects(songs).filter(F.size("tokens") > 0)
+    """Distinct (song_id, tweet_id) pairs of posts naming the song within ``days`` before its week.
+
+    Different songs that share a song_id are each searched for.
+    """
+    subjects = songs.select("song_id", "song", "performer", "week").distinct().select(
+        "song_id", "week", subject_tokens(F.col("song"), F.col("performer")).alias("tokens"),
+        F.to_json(F.struct("song_id", "song", "performer", "week")).alias("subject"),
+    ).filter(F.size("tokens") > 0)
     song_grams = subjects.select(
-        "song_id", F.explode(F.flatten(F.transform("tokens", lambda t: token_grams(t)))).alias("gram")
+        "subject", F.explode(F.flatten(F.transform("tokens", lambda t: token_grams(t)))).alias("gram")
     ).distinct()
     usable = song_grams.select("gram").distinct()
-    usable = F.broadcast(usable) if small_enough(usable) else usable
 
-    post_days = posts.select("tweet_id", F.to_date("created_at").alias("day"), "text")
+    # Posts outside every song's window are left out before their grams are listed.
+    span = subjects.agg(F.date_sub(F.min("week"), days).alias("first"), F.max("week").alias("last"))
+    post_days = posts.select("tweet_id", F.to_date("created_at").alias("day"), "text").filter(
+        (F.col("day") >= span.select("first").scalar()) & (F.col("day") < span.select("last").scalar())
+    )
     post_grams = post_days.select("tweet_id", "day", F.explode(text_grams(F.col("text"))).alias("gram")).join(
         usable, "gram", "left_semi"
     )
     gram_df = post_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     keyed = song_grams.join(gram_df, "gram", "left").fillna({"df": 0})
-    song_key = first_per_group(keyed, ["song_id"], [F.asc("df"), F.asc("gram")]).select("song_id", "gram")
+    song_key = first_per_group(keyed, ["subject"], [F.asc("df"), F.asc("gram")]).select("subject", "gram")
 
-    windows = subjects.join(song_key, "song_id").select(
-        "song_id",
+    windows = subjects.join(song_key, "subject").select(
+        "subject",
         "gram",
         F.explode(F.sequence(F.date_sub("week", days), F.date_sub("week", 1))).alias("day"),
     )
     candidates = windows.join(post_grams.select("tweet_id", "day", "gram"), ["day", "gram"]).select(
-        "song_id", "tweet_id"
+        "subject", "tweet_id"
     ).distinct()
     checked = (
-        candidates.join(subjects.select("song_id", "week", "tokens"), "song_id")
+        candidates.join(subjects, "subject")
         .join(posts.select("tweet_id", "created_at", "text"), "tweet_id")
         .filter(
             (F.col("created_at") >= F.date_sub("week", days).cast("timestamp_ntz"))
@@ -100,7 +109,7 @@ def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DA
             & F.forall("tokens", lambda t: F.contains(F.lower(F.col("text")), t))
         )
     )
-    return checked.select("song_id", "tweet_id", "created_at", "text")
+    return checked.select("song_id", "tweet_id", "created_at", "text").dropDuplicates(["song_id", "tweet_id"])
 
 
 def cap_tweets(pairs: DataFrame, n: int = 100) -> DataFrame:
@@ -141,11 +150,11 @@ def lookback_windows(base: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 POST_PAIRS_CTE = f"""{SONG_FEATURES_BASE_CTE},
 one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY song, performer, week) AS rn
         FROM base) WHERE rn = 1),
-subj AS (SELECT song_id, song, performer, week, list_distinct(list_filter(regexp_split_to_array(
-           lower(song || ' ' || performer), '{R.WS}+'), lambda t: t <> '')) AS toks FROM one),
+subj AS (SELECT DISTINCT song_id, week, list_distinct(list_filter(regexp_split_to_array(
+           lower(song || ' ' || performer), '{R.WS}+'), lambda t: t <> '')) AS toks FROM base),
 posts AS ({INGEST_TWEETS_SQL}),
-pairs AS (SELECT s.song_id, s.song, s.performer, p.tweet_id, p.created_at, p.text
-          FROM subj s JOIN posts p ON p.created_at >= s.week - INTERVAL 14 DAY AND p.created_at < s.week
+pairs AS (SELECT DISTINCT s.song_id, one.song, one.performer, p.tweet_id, p.created_at, p.text
+          FROM subj s JOIN one USING (song_id) JOIN posts p ON p.created_at >= s.week - INTERVAL 14 DAY AND p.created_at < s.week
           WHERE len(s.toks) > 0 AND list_bool_and(list_transform(s.toks, lambda t: contains(lower(p.text), t)))),
 capped AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY song_id
            ORDER BY created_at DESC, tweet_id DESC) AS INTEGER) AS rank FROM pairs) WHERE rank <= 100)"""

@@ -93,6 +93,7 @@ def training_rows(stages: TrainingStages, doc_topics: DataFrame) -> DataFrame:
         stages.kept.join(stages.base.select("song_id", "song", *base_cols, "label"), ["song_id", "song"])
         .join(topics, "song_id")
         .select("song_id", "song", *model_ops.FEATURE_COLUMNS, "label")
+        .dropna(subset=[*model_ops.FEATURE_COLUMNS, "label"])
     )
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from chartcast.sources.schemas import SCHEMAS
 
+# Keeps surrounding spaces, and tells missing cells from empty ones.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -42,10 +45,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read a headed CSV export whose text cells may span lines and embed quotes.
 
     A leading unnamed index column, as written by dataframe libraries, is dropped when
-    the header has one more column than the schema.
+    the header has one more column than the schema. Missing cells read ``\\N``, as written by
+    :func:`write_csv_table`.
     """
     header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("emptyValue", "").options(**CSV_TEXT)
     if len(header) == len(schema.fields) + 1:
         padded = T.StructType([T.StructField("_index", T.StringType())] + list(schema.fields))
         return reader.schema(padded).csv(path).drop("_index")
@@ -60,7 +64,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
             cols.append(F.to_json(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
-    df.select(cols).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.select(cols).write.mode("overwrite").option("header", True).option("escape", '"').options(**CSV_TEXT).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
