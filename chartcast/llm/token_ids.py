@@ -1,9 +1,8 @@
-"""Loading a tokenizer file inside Spark's Python workers, and encoding whole texts with it."""
+"""Loading a byte-level tokenizer file inside Spark's Python workers, and encoding whole texts with it."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,10 +12,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Unicode white space, as the split patterns of byte-level tokenizers understand it.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A text may be cut where a run of white space begins: no token spans such a place.
-CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
-# A longer text is encoded in pieces, which bounds the memory that its tokens take meanwhile.
-PIECE_CHARS = 1_000_000
+# How such tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer() -> str:
@@ -32,35 +29,27 @@ def load(path: str):
     return Tokenizer.from_file(path)
 
 
-def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
-    """Cut a text at white space into parts of about ``size`` characters that encode independently."""
-    parts, start = [], 0
-    while len(text) - start > size and (cut := CUT.search(text, start + size)):
-        parts.append(text[start : cut.start()])
-        start = cut.start()
-    return [*parts, text[start:]]
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in such files: printable ones for themselves, then those from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def token_ids(texts: list[str], path: str) -> Iterator[np.ndarray]:
-    """The ids of each whole text, without added special tokens."""
-    tokenizer, waiting, chars = load(path), [], 0
+@lru_cache(maxsize=2)
+def encoder(path: str):
+    """A faster encoder with the file's vocabulary, whose ids are in the order of the merges."""
+    import tiktoken
 
-    def encoded():
-        for encoding in tokenizer.encode_batch_fast(waiting, add_special_tokens=False):
-            yield np.array(encoding.ids, dtype="<u4")
+    alphabet, tokenizer = byte_alphabet(), load(path)
+    ranks = {bytes(alphabet[c] for c in token): k for token, k in tokenizer.get_vocab(with_added_tokens=False).items()}
+    added = {token.content: k for k, token in tokenizer.get_added_tokens_decoder().items()}
+    ranks = {token: k for token, k in ranks.items() if k not in added.values()}
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
+
+def token_ids(texts: list[str], path: str) -> Iterator[np.ndarray]:
+    """The ids of each whole text, with the strings of special tokens read as these, and none added."""
+    encode = encoder(path).encode
     for text in texts:
-        if len(text) > PIECE_CHARS:
-            yield from encoded()
-            waiting, chars = [], 0
-            yield np.concatenate([
-                np.array(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids, dtype="<u4")
-                for part in pieces(text)
-            ])
-            continue
-        waiting.append(text)
-        chars += len(text)
-        if chars > PIECE_CHARS:
-            yield from encoded()
-            waiting, chars = [], 0
-    yield from encoded()
+        yield np.array(encode(text, allowed_special="all"), dtype="<u4")
