@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,6 +132,33 @@ def union_playlist_tracks(playlists: DataFrame, order: DataFrame, as_of: dt.date
     )
 
 
+def followed_by_chart(playlists: DataFrame, chart: str) -> DataFrame:
+    """Snapshots of playlists that are all followed for one chart, in order of their ids."""
+    return playlists.select(F.lit(chart).alias("chart"), F.lit(0).alias("list_no"), "playlist_id", "fetched_at", "items")
+
+
+def tracks_by_run(runs: DataFrame, followed: DataFrame) -> DataFrame:
+    """``(chart, week, track_id, seen)``: tracks of each run's playlists, each at its latest snapshot by ``as_of``.
+
+    ``seen`` is the first place that holds the track, in order of list number, playlist and
+    position. Runs and snapshots are merged in time order, so that no run meets all snapshots.
+    """
+    playlist = ["chart", "playlist_id"]
+    landed = followed.select(*playlist, F.col("fetched_at").alias("at"), F.lit(None).cast("date").alias("week"), "fetched_at")
+    asked = runs.join(followed.select(*playlist).distinct(), "chart").select(
+        *playlist, F.col("as_of").alias("at"), "week", F.lit(None).cast("timestamp_ntz").alias("fetched_at")
+    )
+    latest = F.max("fetched_at").over(Window.partitionBy(*playlist).orderBy("at"))
+    current = landed.unionByName(asked).withColumn("fetched_at", latest).filter("week is not null and fetched_at is not null").drop("at")
+    snapshots = followed.dropDuplicates([*playlist, "fetched_at"])
+    items = current.join(snapshots, [*playlist, "fetched_at"]).select(
+        "chart", "week", "list_no", "playlist_id", F.posexplode("items").alias("pos", "item")
+    )
+    return items.filter(F.col("item.track.id").isNotNull()).groupBy("chart", "week", F.col("item.track.id").alias("track_id")).agg(
+        F.min(F.struct("list_no", "playlist_id", "pos")).alias("seen")
+    )
+
+
 def attach_audio(track_ids: DataFrame, tracks: DataFrame, audio: DataFrame) -> DataFrame:
     """Catalogue facts (inner) and optional audio features (left) of each candidate track."""
     joined = track_ids.select("track_id").join(tracks, "track_id").join(audio, "track_id", "left")
@@ -145,11 +173,14 @@ def attach_audio(track_ids: DataFrame, tracks: DataFrame, audio: DataFrame) -> D
     )
 
 
-def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame) -> DataFrame:
+def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Attach to each candidate track the chart entry with equal title whose credit contains
     the track's first artist; the entry with the largest rank wins. Unmatched tracks stay.
+
+    Both sides may hold several charts and weeks; ``keys`` names the columns that tell them apart.
     """
     entries = snapshot.select(
+        *[F.col(key).alias(f"e_{key}") for key in keys],
         F.col("song").alias("e_song"),
         F.col("performer").alias("e_performer"),
         "rank",
@@ -162,9 +193,12 @@ def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame) -> DataFra
         & (F.length("first_artist") > 0)
         & F.contains(F.col("e_performer"), F.col("first_artist"))
     )
-    joined = candidates.select("track_id", "song", "first_artist").join(entries, cond, "left")
-    best = first_per_group(joined, ["track_id"], [F.desc_nulls_last("rank")])
+    for key in keys:
+        cond = cond & (F.col(key) == F.col(f"e_{key}"))
+    joined = candidates.select(*keys, "track_id", "song", "first_artist").join(entries, cond, "left")
+    best = first_per_group(joined, [*keys, "track_id"], [F.desc_nulls_last("rank")])
     return best.select(
+        *keys,
         "track_id",
         "song",
         F.coalesce(F.col("e_performer"), F.col("first_artist")).alias("performer"),
@@ -175,13 +209,19 @@ def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame) -> DataFra
     )
 
 
-def weekly_candidates(matched: DataFrame, tracks: DataFrame, audio: DataFrame, as_of: dt.date) -> DataFrame:
-    """The scoring record of each candidate: unmatched tracks, and matched ones rising at peak."""
+def weekly_candidates(
+    matched: DataFrame, tracks: DataFrame, audio: DataFrame, as_of: dt.date | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The scoring record of each candidate: unmatched tracks, and matched ones rising at peak.
+
+    Records are stamped with ``as_of``, or carry the ``keys`` of :func:`match_tracks_to_chart`.
+    """
     peak = F.nullif(F.col("peak"), F.lit(0))
     last = F.nullif(F.col("last_pos"), F.lit(0))
     matched_flag = F.col("rank").isNotNull()
     rising = (peak.isNull() | (peak == F.col("rank"))) & (last.isNull() | (last > F.col("rank")))
     kept = matched.filter(~matched_flag | rising).select(
+        *keys,
         "track_id",
         "song",
         "performer",
@@ -192,7 +232,7 @@ def weekly_candidates(matched: DataFrame, tracks: DataFrame, audio: DataFrame, a
     facts = tracks.select("track_id", "explicit", "duration_ms", "popularity")
     joined = kept.join(facts, "track_id", "left").join(audio, "track_id", "left")
     return joined.select(
-        F.lit(as_of).alias("week"),
+        *(keys or [F.lit(as_of).alias("week")]),
         "track_id",
         song_key(F.col("song"), F.col("performer")).alias("song_id"),
         "song",

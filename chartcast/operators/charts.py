@@ -210,8 +210,13 @@ def chart_snapshot(chart_weeks: DataFrame, chart_name: str | None, as_of: dt.dat
     else:
         rows = rows.filter(F.col("chart") == chart_name)
     latest = rows.groupBy("chart").agg(F.max("week").alias("week"))
-    picked = rows.join(F.broadcast(latest), ["chart", "week"])
-    return picked.select(
+    return chart_entries_by_week(rows.join(F.broadcast(latest), ["chart", "week"])).drop("chart")
+
+
+def chart_entries_by_week(chart_weeks: DataFrame) -> DataFrame:
+    """Distinct chart entries with rank, peak, last position and weeks, keyed by chart and week."""
+    return chart_weeks.select(
+        "chart",
         "week",
         F.col("week_position").alias("rank"),
         "song",

@@ -4,6 +4,7 @@ and turning predictions into the week's hit list and announcement."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -116,14 +117,19 @@ def fit_imputer(base: DataFrame) -> ImputerModel:
     return imputer.fit(rows)
 
 
-def impute_candidates(imputer: ImputerModel, candidates: DataFrame) -> DataFrame:
-    """Candidates with each missing input replaced by its training median (explicit: false)."""
+def with_prediction(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+    """Add the predicted tier to rows that hold all model inputs."""
+    return model.transform(rows.withColumn("vec", array_to_vector(feature_array()))).withColumn("prediction", F.col("prediction").cast("int"))
+
+
+def impute_candidates(imputer: ImputerModel, candidates: DataFrame, keep: Sequence[str] = ("track_id",)) -> DataFrame:
+    """Candidates with each missing input replaced by its training median (explicit: false), beside the columns ``keep``."""
     typed = candidates.select(
-        "track_id",
+        *keep,
         *[F.col(c).cast("double").alias(c) for c in IMPUTED_COLUMNS],
         F.coalesce(F.col("explicit"), F.lit(False)).alias("explicit"),
     )
-    return imputer.transform(typed).select("track_id", *IMPUTED_COLUMNS, "explicit")
+    return imputer.transform(typed).select(*keep, *IMPUTED_COLUMNS, "explicit")
 
 
 def select_hits(candidates: DataFrame, tiers=HIT_TIERS) -> DataFrame:
@@ -142,11 +148,13 @@ def top_hits(hits: DataFrame, seen: DataFrame, k: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "track_id", "song", "performer", "popularity")
 
 
-def render_announcement(top: DataFrame, week: dt.date | Column, header: str = DEFAULT_HEADER) -> DataFrame:
-    """One row: ``week`` and the message (header, blank line, one 'song by performer' line per hit)."""
-    lines = top.agg(
-        F.sort_array(F.collect_list(F.struct("position", F.concat(F.col("song"), F.lit(" by "), F.col("performer"), F.lit("\n")).alias("line")))).alias("l")
-    )
-    body = F.coalesce(F.array_join(F.transform("l", lambda x: x["line"]), ""), F.lit(""))
-    week_col = week if isinstance(week, Column) else F.lit(week)
-    return lines.select(week_col.alias("week"), F.concat(F.lit(header + "\n\n"), body).alias("message"))
+def announcement(header: str = DEFAULT_HEADER) -> Column:
+    """Aggregate a week's hits to its message: header, blank line, one 'song by performer' line per hit."""
+    line = F.concat("song", F.lit(" by "), "performer", F.lit("\n"))
+    lines = F.sort_array(F.collect_list(F.struct("position", line.alias("line"))))
+    return F.concat(F.lit(header + "\n\n"), F.array_join(F.transform(lines, lambda x: x["line"]), ""))
+
+
+def render_announcement(top: DataFrame, week: dt.date, header: str = DEFAULT_HEADER) -> DataFrame:
+    """One row: ``week`` and its message."""
+    return top.agg(announcement(header).alias("message")).select(F.lit(week).alias("week"), "message")

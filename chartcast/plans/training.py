@@ -55,7 +55,7 @@ class TrainingStages:
     corpus: CorpusStages
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -66,7 +66,7 @@ def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) ->
     terms = corpus_ops.with_terms(tokens, vocabulary)
     frequent = corpus_ops.frequent_terms(terms)
     kept_terms = corpus_ops.remove_frequent_terms(terms, frequent)
-    processed = _materialise(corpus_ops.preprocess(corpus, kept_terms))
+    processed = materialise(corpus_ops.preprocess(corpus, kept_terms))
     dictionary = corpus_ops.build_dictionary(processed)
     n_docs = processed.count()
     pruned = corpus_ops.prune_dictionary(dictionary, n_docs)
@@ -80,7 +80,7 @@ def training_stages(spark: SparkSession, root: str) -> TrainingStages:
     lyric_shares = lyric_shares_of(lyrics_by_song, t.sentiment_lexicon, t.language_samples)
     remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
     tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
-    kept = _materialise(scored_songs_of(base, lyric_shares, tweet_shares))
+    kept = materialise(scored_songs_of(base, lyric_shares, tweet_shares))
     corpus = topic_corpus_of(kept, base, lyrics_by_song)
     return TrainingStages(base, lyric_shares, tweet_shares, kept, corpus_stages(corpus, t.stopwords, t.word_rules))
 
@@ -140,7 +140,7 @@ def train_and_evaluate_job(spark: SparkSession, root: str, bundle_path: str | No
     stages = training_stages(spark, root)
     lda_model, counts = fit_topic_model(stages.corpus)
     doc_topics = topic_ops.infer_topics(lda_model, counts)
-    rows = _materialise(training_rows(stages, doc_topics))
+    rows = materialise(training_rows(stages, doc_topics))
     assembled = model_ops.assemble_features(rows)
     split = model_ops.split_train_test(assembled)
     train = assembled.join(split.filter(F.col("split") == "train"), "song_id")

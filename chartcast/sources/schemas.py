@@ -130,6 +130,16 @@ PLAYLISTS = T.StructType(
     ]
 )
 
+PLAYLIST_HISTORY = T.StructType(
+    [
+        T.StructField("chart", T.StringType()),
+        T.StructField("list_no", T.IntegerType()),
+        PLAYLISTS["playlist_id"],
+        PLAYLISTS["fetched_at"],
+        PLAYLISTS["items"],
+    ]
+)
+
 SENTIMENT_LEXICON = T.StructType(
     [
         T.StructField("token", T.StringType()),
@@ -166,6 +176,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "catalog_tracks": CATALOG_TRACKS,
     "track_audio": TRACK_AUDIO,
     "playlists": PLAYLISTS,
+    "playlist_history": PLAYLIST_HISTORY,
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "stopwords": STOPWORDS,
     "word_rules": WORD_RULES,
