@@ -77,19 +77,18 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     history = int(budget * HISTORY_SHARE)
     room = F.greatest(F.lit(1), F.lit(budget - history) - F.coalesce(F.get("_system", F.lit(0))["tokens"], F.lit(0)))
     cut = whole.withColumn("_system", system).withColumn("_starts", window_starts(F.col("turns"), room))
-    each = cut.select("conv_id", "turns", "_system", "_starts", F.posexplode("_starts").alias("window", "_start"))
 
-    first = F.greatest(F.size("_system"), F.col("_start") - HISTORY_TURNS)
-    before = F.slice("turns", first + 1, F.greatest(F.lit(0), F.col("_start") - first))
+    def window(start: Column, n: Column) -> Column:
+        first = F.greatest(F.size("_system"), start - HISTORY_TURNS)
+        end = F.coalesce(F.get("_starts", n + 1), F.size("turns"))
+        before, new = F.slice("turns", first + 1, F.greatest(F.lit(0), start - first)), F.slice("turns", start + 1, end - start)
+        return F.struct(n.alias("window"), before.alias("_before"), new.alias("_new"))
+
+    # Each window takes its own turns along, so that a long conversation is not copied into every one.
+    each = cut.select("conv_id", "_system", F.explode(F.transform("_starts", window)).alias("_w")).select("conv_id", "_system", "_w.*")
     spent = F.aggregate("_before", F.lit(0).cast("long"), lambda total, t: total + t["tokens"])
-    end = F.coalesce(F.get("_starts", F.col("window") + 1), F.size("turns"))
-    windows = (
-        each.withColumn("_before", before)
-        .withColumn("_repeated", F.when(F.col("_start") == 0, F.slice("turns", 1, 0)).otherwise(
-            F.concat("_system", F.when(spent <= history, F.col("_before")).otherwise(F.slice("turns", 1, 0)))
-        ))
-        .withColumn("_new", F.slice("turns", F.col("_start") + 1, end - F.col("_start")))
-    )
+    repeated = F.concat("_system", F.when(spent <= history, F.col("_before")).otherwise(F.slice("_before", 1, 0)))
+    windows = each.withColumn("_repeated", F.when(F.col("window") == 0, F.slice("_new", 1, 0)).otherwise(repeated))
     written = F.transform(F.concat("_repeated", "_new"), lambda t, n: F.struct(
         F.concat(F.lit("<turn "), escaped(t["role"]), F.lit(">")).alias("head"), escaped(t["text"]).alias("body"),
         ((t["role"] == TRAINED_ROLE) & (n >= F.size("_repeated"))).alias("trained"),
