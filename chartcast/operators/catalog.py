@@ -17,11 +17,16 @@ from chartcast.functions.text import (
     split_artists,
     strip_accents,
     strip_featuring,
+    substrings_of_length,
 )
 from chartcast.operators.common import first_per_group
 from chartcast.sources.schemas import AUDIO_COLUMNS
 
 
+# Characters of an entry's title that find the tracks whose title may contain it.
+TITLE_START = 3
+
+
 def key_filled(key):
     """Musical key, or -1 when it is missing or not a pitch class 0-11."""
     return F.when(key.between(0, 11), key).otherwise(F.lit(-1))
@@ -173,11 +178,13 @@ def attach_audio(track_ids: DataFrame, tracks: DataFrame, audio: DataFrame) -> D
     )
 
 
-def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Attach to each candidate track the chart entry with equal title whose credit contains
+def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame, keys: Sequence[str] = (), contained: bool = False) -> DataFrame:
+    """Attach to each candidate track the chart entry of its title whose credit contains
     the track's first artist; the entry with the largest rank wins. Unmatched tracks stay.
 
-    Both sides may hold several charts and weeks; ``keys`` names the columns that tell them apart.
+    Titles must be equal, or with ``contained`` the entry's title must lie inside the track's
+    normalised one. Both sides may hold several charts and weeks; ``keys`` names the columns
+    that tell them apart.
     """
     entries = snapshot.select(
         *[F.col(key).alias(f"e_{key}") for key in keys],
@@ -188,15 +195,19 @@ def match_tracks_to_chart(candidates: DataFrame, snapshot: DataFrame, keys: Sequ
         "last_pos",
         "weeks",
     )
-    cond = (
-        (F.col("song") == F.col("e_song"))
-        & (F.length("first_artist") > 0)
-        & F.contains(F.col("e_performer"), F.col("first_artist"))
-    )
+    tracks = candidates.select(*keys, "track_id", "song", "first_artist")
+    same_title = F.col("song") == F.col("e_song")
+    if contained:
+        # Tracks meet only entries whose title starts with one of their own short substrings.
+        tracks = tracks.withColumn("title", normalize_title(F.col("song")))
+        pieces = F.flatten(F.array(*[substrings_of_length(F.col("title"), size) for size in range(1, TITLE_START + 1)]))
+        tracks = tracks.withColumn("piece", F.explode_outer(F.array_distinct(pieces)))
+        starts = F.col("piece") == F.substring("e_song", 1, TITLE_START)
+        same_title = starts & (F.length("e_song") > 0) & F.contains(F.col("title"), F.col("e_song"))
+    cond = same_title & (F.length("first_artist") > 0) & F.contains(F.col("e_performer"), F.col("first_artist"))
     for key in keys:
         cond = cond & (F.col(key) == F.col(f"e_{key}"))
-    joined = candidates.select(*keys, "track_id", "song", "first_artist").join(entries, cond, "left")
-    best = first_per_group(joined, [*keys, "track_id"], [F.desc_nulls_last("rank")])
+    best = first_per_group(tracks.join(entries, cond, "left"), [*keys, "track_id"], [F.desc_nulls_last("rank")])
     return best.select(
         *keys,
         "track_id",
@@ -247,20 +258,21 @@ def weekly_candidates(
     )
 
 
-def resolve_chart_tracks(snapshot: DataFrame, tracks: DataFrame) -> DataFrame:
+def resolve_chart_tracks(snapshot: DataFrame, tracks: DataFrame, key: str = "rank") -> DataFrame:
     """Resolve each chart entry to its best acceptable catalogue track (or null).
 
     Acceptable: the entry title is inside the normalised track name or the reverse, and
     an artist of the split credit equals an accent-stripped track artist, or the
     normalised accent-stripped first artist equals the normalised credit. Both artist
     tests are equalities, so candidate pairs come from two equi-joins on artist keys
-    instead of comparing every entry with every track.
+    instead of comparing every entry with every track. ``key`` names the column that
+    identifies an entry.
     """
-    entries = snapshot.select("rank", "song", "performer").filter(F.length("song") > 0)
+    entries = snapshot.select(key, "song", "performer").filter(F.length("song") > 0)
     entry_artists = entries.select(
-        "rank", F.explode(F.array_distinct(split_artists(F.col("performer")))).alias("akey")
+        key, F.explode(F.array_distinct(split_artists(F.col("performer")))).alias("akey")
     )
-    entry_credit = entries.select("rank", normalize_title(F.col("performer")).alias("ckey")).filter(
+    entry_credit = entries.select(key, normalize_title(F.col("performer")).alias("ckey")).filter(
         F.length("ckey") > 0
     )
     cand = tracks.select(
@@ -274,19 +286,19 @@ def resolve_chart_tracks(snapshot: DataFrame, tracks: DataFrame) -> DataFrame:
     ).filter(F.length("ckey") > 0)
     pairs = (
         entry_artists.join(track_artists, "akey")
-        .select("rank", "track_id")
-        .unionByName(entry_credit.join(track_credit, "ckey").select("rank", "track_id"))
+        .select(key, "track_id")
+        .unionByName(entry_credit.join(track_credit, "ckey").select(key, "track_id"))
         .distinct()
     )
     scored = (
-        pairs.join(entries, "rank")
+        pairs.join(entries, key)
         .join(cand.select("track_id", "popularity", "norm_name"), "track_id")
         .filter(F.contains(F.col("norm_name"), F.col("song")) | F.contains(F.col("song"), F.col("norm_name")))
     )
-    best = first_per_group(scored, ["rank"], [F.desc_nulls_last("popularity"), F.asc("track_id")]).select(
-        "rank", "track_id"
+    best = first_per_group(scored, [key], [F.desc_nulls_last("popularity"), F.asc("track_id")]).select(
+        key, "track_id"
     )
-    return snapshot.select("rank", "song", "performer").join(best, "rank", "left")
+    return snapshot.select(key, "song", "performer").join(best, key, "left")
 
 
 def song_ids(tracks: DataFrame) -> DataFrame:

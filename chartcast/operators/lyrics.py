@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartcast.functions import reference_sql as R
 from chartcast.functions.text import count_occurrences, lyric_lines, strip_section_headers
-from chartcast.operators.charts import SONG_FEATURES_BASE_CTE
+from chartcast.operators.charts import CREDIT_KEY, SONG_FEATURES_BASE_CTE
 from chartcast.operators.common import first_per_group, lower_trim
 
 
@@ -59,10 +59,27 @@ def apply_lyric_corrections(chart: DataFrame, pages: DataFrame, corrections: Dat
     )
 
 
-def flag_suspect_lyrics(lyrics: DataFrame, limit: int = 10) -> DataFrame:
-    """Flag pages whose text holds more than ``limit`` ' - ' separators (likely a track list)."""
+def with_suspicion(lyrics: DataFrame, limit: int = 10) -> DataFrame:
+    """Add ``suspect``: whether a page's text holds more than ``limit`` ' - ' separators (likely a track list)."""
     n = count_occurrences(F.col("lyrics"), " - ")
-    return lyrics.select("page_id", n.alias("n_dashes")).withColumn("suspect", F.col("n_dashes") > limit)
+    return lyrics.withColumn("n_dashes", n).withColumn("suspect", F.col("n_dashes") > limit)
+
+
+def flag_suspect_lyrics(lyrics: DataFrame) -> DataFrame:
+    return with_suspicion(lyrics).select("page_id", "n_dashes", "suspect")
+
+
+def screen_titles(songs: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add ``excluded`` to ``songs``: whether their title is exactly one in the column ``song`` of ``titles``."""
+    listed = titles.filter("song is not null").select(F.col("song").alias("listed")).distinct()
+    marked = songs.join(listed, F.col("song") == F.col("listed"), "left")
+    return marked.withColumn("excluded", F.col("listed").isNotNull()).drop("listed")
+
+
+def song_sheet(audio: DataFrame, songs: DataFrame) -> DataFrame:
+    """Audio rows of the songs that have lyrics, with those lyrics."""
+    texts = songs.filter("lyrics is not null").select(*CREDIT_KEY, "lyrics")
+    return audio.join(texts, CREDIT_KEY).select(*audio.columns, "lyrics")
 
 
 def strip_markers(lyrics: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcast.functions import reference_sql as R
-from chartcast.functions.text import clean_post, remove_subject, subject_tokens
+from chartcast.functions.text import clean_post, remove_subject, subject_tokens, substrings_of_length
 from chartcast.operators.charts import SONG_FEATURES_BASE_CTE
 from chartcast.operators.common import first_per_group, top_n_per_group
 from chartcast.sources.ingest import INGEST_TWEETS_SQL
@@ -41,16 +41,6 @@ def token_grams(token: Column, n: int = GRAM) -> Column:
     )
 
 
-def substrings_of_length(text: Column, size: int) -> Column:
-    """All substrings of ``text`` with ``size`` characters (the whole text when shorter)."""
-    length = F.length(text)
-
-    def piece(i: Column) -> Column:
-        return F.substring(text, i, size)
-
-    return F.transform(F.sequence(F.lit(1), F.greatest(length - size + 1, F.lit(1))), piece)
-
-
 def text_grams(text: Column, n: int = GRAM) -> Column:
     """Distinct substrings of length 1..n of a lower-cased text that hold no white space."""
     lowered = F.lower(text)
@@ -112,6 +102,22 @@ def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DA
     return checked.select("song_id", "tweet_id", "created_at", "text").dropDuplicates(["song_id", "tweet_id"])
 
 
+def search_load(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DAYS, n: int = GRAM) -> DataFrame:
+    """Per day and gram, the songs searched and the posts made that day that hold it, and their pairs.
+
+    Both sides are counted before they meet, so a gram that everyone uses costs no more than a rare one.
+    """
+    grams = F.array_distinct(F.flatten(F.transform(subject_tokens(F.col("song"), F.col("performer")), lambda t: token_grams(t, n))))
+    by_week = songs.select("week", F.explode(grams).alias("gram")).groupBy("week", "gram").count()
+    window = F.sequence(F.date_sub("week", days), F.date_sub("week", 1))
+    searched = by_week.select(F.explode(window).alias("day"), "gram", "count").groupBy("day", "gram").agg(F.sum("count").alias("n_songs"))
+    posted = (
+        posts.select(F.to_date("created_at").alias("day"), F.explode(text_grams(F.col("text"), n)).alias("gram"))
+        .groupBy("day", "gram").agg(F.count("*").alias("n_posts"))
+    )
+    return searched.join(posted, ["day", "gram"]).withColumn("n_pairs", F.col("n_songs") * F.col("n_posts"))
+
+
 def cap_tweets(pairs: DataFrame, n: int = 100) -> DataFrame:
     """Keep the ``n`` newest posts per song (ties by larger tweet id), ranked from 1."""
     capped = top_n_per_group(pairs, ["song_id"], [F.desc("created_at"), F.desc("tweet_id")], n)

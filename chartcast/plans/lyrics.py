@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartcast.operators import lyrics as ops
 from chartcast.plans.charts import song_features_base
-from chartcast.session import work_path
+from chartcast.session import materialise, work_path
 from chartcast.sources import ingest
-from chartcast.sources.tables import Tables
+from chartcast.sources.tables import Tables, read_csv_table, write_csv_table
 
 
 def ingest_chart_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +48,30 @@ def flag_suspect_lyrics(spark: SparkSession, root: str) -> DataFrame:
     return ops.flag_suspect_lyrics(Tables(spark, root).lyrics)
 
 
+def screen_suspect_titles(
+    spark: SparkSession, root: str, titles: list[str | None] | None = None, kept_path: str | None = None
+) -> DataFrame:
+    """Mark the chart songs with a listed title for exclusion, and write the others as a table.
+
+    Without ``titles``, those of pages that look like track lists are listed.
+    """
+    if titles is None:
+        listed = ops.with_suspicion(Tables(spark, root).lyrics).filter("suspect")
+    else:
+        listed = spark.createDataFrame([(title,) for title in titles], "song string")
+    screened = materialise(ops.screen_titles(attach_lyrics(spark, root), listed))
+    screened.filter("not excluded").drop("excluded").write.mode("overwrite").parquet(kept_path or work_path(spark, "kept_songs"))
+    return screened
+
+
+def save_song_sheet(spark: SparkSession, root: str, sheet_path: str | None = None) -> DataFrame:
+    """Save audio data and lyrics of the chart songs as CSV for cleaning by hand, and load the sheet again."""
+    sheet_path = sheet_path or work_path(spark, "song_sheet")
+    sheet = ops.song_sheet(Tables(spark, root).audio_features, attach_lyrics(spark, root))
+    write_csv_table(sheet, sheet_path)
+    return read_csv_table(spark, sheet_path, sheet.schema)
+
+
 def strip_section_headers(spark: SparkSession, root: str) -> DataFrame:
     return ops.strip_markers(Tables(spark, root).lyrics)
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartcast.functions.text import strip_featuring
 from chartcast.operators import catalog as catalog_ops
 from chartcast.operators import charts as chart_ops
 from chartcast.operators import corpus as corpus_ops
@@ -22,7 +23,8 @@ from chartcast.operators import model as model_ops
 from chartcast.operators import topics as topic_ops
 from chartcast.plans.catalog import AS_OF_TIME
 from chartcast.plans.text import lyric_shares_of, posts_of, remaining_posts_of, tweet_shares_of
-from chartcast.plans.training import Bundle, materialise
+from chartcast.plans.training import Bundle
+from chartcast.session import materialise
 from chartcast.sources.tables import Tables
 
 RUN = ["chart", "week"]
@@ -46,6 +48,23 @@ def candidate_records(spark: SparkSession, root: str, runs: DataFrame, chart_wee
     return records.join(seen, [*RUN, "track_id"])
 
 
+def chart_track_records(spark: SparkSession, root: str, chart_weeks: DataFrame) -> DataFrame:
+    """The scoring record of each track that a chart's entries of a week resolve to, with ``seen``, its first rank."""
+    t = Tables(spark, root)
+    tracks = catalog_ops.flatten_catalog_tracks(t.catalog_tracks)
+    entries = chart_ops.chart_entries_by_week(chart_weeks).withColumn("credit", F.to_json(F.struct("song", "performer")))
+    # An entry resolves alike in every week, so each title and credit is looked up once.
+    credits = entries.select("credit", "song", "performer").distinct()
+    resolved = catalog_ops.resolve_chart_tracks(credits, tracks, "credit").filter("track_id is not null")
+    seen = materialise(
+        entries.join(resolved.select("credit", "track_id"), "credit").groupBy(*RUN, "track_id").agg(F.min("rank").alias("seen"))
+    )
+    titled = tracks.withColumn("song", strip_featuring(F.col("name"), "feat_with"))
+    matched = catalog_ops.match_tracks_to_chart(seen.join(titled, "track_id"), entries, RUN, contained=True)
+    records = catalog_ops.weekly_candidates(matched, tracks, catalog_ops.flatten_track_audio(t.track_audio), keys=RUN)
+    return records.join(seen, [*RUN, "track_id"])
+
+
 def with_text_features(spark: SparkSession, root: str, candidates: DataFrame, bundle: Bundle) -> DataFrame:
     """Add sentiment shares and topics. Candidates without lyrics, or without scored lines or posts, are dropped.
 
@@ -87,16 +106,21 @@ def score_weeks(
     runs: DataFrame,
     chart_weeks: DataFrame,
     followed: DataFrame,
-    hit_tiers=model_ops.HIT_TIERS,
-    k: int = 5,
 ) -> DataFrame:
-    """Predicted tier of each candidate of each run, and ``position`` 1 to ``k`` for the hits to announce.
+    """Score the playlist candidates of each run.
 
     ``runs`` holds ``chart, week, as_of``; ``followed`` the snapshots of each chart's playlists
     (``chart, list_no, playlist_id, fetched_at, items``), of which each run reads the latest
     ones fetched by ``as_of``.
     """
-    candidates = materialise(candidate_records(spark, root, runs, chart_weeks, followed))
+    return score_candidates(spark, root, bundle, candidate_records(spark, root, runs, chart_weeks, followed))
+
+
+def score_candidates(
+    spark: SparkSession, root: str, bundle: Bundle, candidates: DataFrame, hit_tiers=model_ops.HIT_TIERS, k: int = 5
+) -> DataFrame:
+    """Predicted tier of each candidate, and ``position`` 1 to ``k`` for the hits to announce in each chart and week."""
+    candidates = materialise(candidates)
     featured = with_text_features(spark, root, candidates, bundle)
     texts = [c for c in model_ops.FEATURE_COLUMNS if c.startswith(("lyric_", "tweet_", "topic_"))]
     facts = F.struct("song", "performer", "peak", "debut", "popularity", "seen").alias("facts")
@@ -152,6 +176,12 @@ def weekly_hits_by_week(spark: SparkSession, root: str, bundle_path: str, outbox
     return scored
 
 
+def predict_chart_hits(spark: SparkSession, root: str, bundle_path: str) -> DataFrame:
+    """Score the songs on the charts themselves, for every week, and place each week's most popular predicted hits."""
+    chart_weeks = chart_ops.readable_weeks(Tables(spark, root).chart_entries)
+    return score_candidates(spark, root, Bundle.load(spark, bundle_path), chart_track_records(spark, root, chart_weeks))
+
+
 def announcement_outcomes(scored: DataFrame, chart_weeks: DataFrame, tracks: DataFrame, top: int = 5) -> DataFrame:
     """For each scored week that has a next one: how many candidates and announced hits reached its ``top`` places."""
     following = chart_weeks.withColumn("week", F.date_sub("week", 7))

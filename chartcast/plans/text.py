@@ -14,7 +14,7 @@ from chartcast.functions.text import strip_section_headers
 from chartcast.operators.lyrics import numbered_lines
 from chartcast.plans.charts import song_features_base
 from chartcast.plans.lyrics import lyric_lines, song_lyrics
-from chartcast.session import work_path
+from chartcast.session import materialise, work_path
 from chartcast.sources.ingest import latest_collection
 from chartcast.sources.tables import Tables
 
@@ -95,6 +95,11 @@ def tweets_for_songs(spark: SparkSession, root: str) -> DataFrame:
     return tweets.tweets_for_songs(song_features_base(spark, root), posts_of(spark, root))
 
 
+def tweet_search_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """The load of the post search for each day and text fragment."""
+    return tweets.search_load(song_features_base(spark, root), posts_of(spark, root))
+
+
 def cap_tweets(spark: SparkSession, root: str) -> DataFrame:
     return tweets.cap_tweets(tweets_for_songs(spark, root))
 
@@ -113,9 +118,10 @@ def lookback_windows(spark: SparkSession, root: str) -> DataFrame:
     return tweets.lookback_windows(song_features_base(spark, root))
 
 
-def remaining_posts_of(songs: DataFrame, posts: DataFrame, samples: DataFrame) -> DataFrame:
-    """Posts left for scoring: matched, capped, cleaned, English, subject removed."""
-    capped = tweets.cap_tweets(tweets.tweets_for_songs(songs, posts))
+def remaining_posts_of(songs: DataFrame, posts: DataFrame, samples: DataFrame, cap: int | None = 100) -> DataFrame:
+    """Posts left for scoring: matched, capped (unless ``cap`` is None), cleaned, English, subject removed."""
+    found = tweets.tweets_for_songs(songs, posts)
+    capped = materialise(found if cap is None else tweets.cap_tweets(found, cap))
     cleaned = tweets.clean_tweets(posts.join(capped.select("tweet_id").distinct(), "tweet_id", "left_semi"))
     gate = language.english_gate(cleaned, samples, ["tweet_id"], "clean").filter("english").select("tweet_id")
     english = capped.join(gate, "tweet_id", "left_semi")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chartcast.operators import corpus as corpus_ops
 from chartcast.operators import model as model_ops
 from chartcast.operators import topics as topic_ops
+from chartcast.operators.charts import CREDIT_KEY, SONG_KEY, filter_chart_weeks
 from chartcast.plans.charts import song_features_base
 from chartcast.plans.lyrics import song_lyrics
 from chartcast.plans.text import (
@@ -28,7 +29,7 @@ from chartcast.plans.text import (
     topic_corpus_of,
     tweet_shares_of,
 )
-from chartcast.session import checkpoint_root, exists, work_path
+from chartcast.session import exists, materialise, work_path
 from chartcast.sources.tables import Tables
 
 
@@ -55,11 +56,6 @@ class TrainingStages:
     corpus: CorpusStages
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) -> CorpusStages:
     tokens = corpus_ops.tokenize_documents(corpus, stopwords)
     vocabulary = corpus_ops.normalize_vocabulary(tokens, rules)
@@ -186,6 +182,41 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     return training_rows(stages, topic_ops.infer_topics(lda_model, counts))
 
 
+FUNNEL_STEPS = ["charted", "audio", "debut", "lyrics", "lyric_sentiment", "duration", "tweet_sentiment", "tier"]
+
+
+def training_set_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many songs each step on the way to the training set keeps and loses."""
+    t = Tables(spark, root)
+    base = materialise(song_features_base(spark, root))
+    texts = materialise(song_lyrics(spark, root).filter("lyrics is not null"))
+    lyric_shares = lyric_shares_of(texts, t.sentiment_lexicon, t.language_samples)
+    remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
+    tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
+
+    charted = filter_chart_weeks(t.chart_entries).select(*CREDIT_KEY).distinct()
+    with_audio = charted.join(t.audio_features, CREDIT_KEY, "left_semi").select(*SONG_KEY).distinct()
+    songs = (
+        charted.select(*SONG_KEY).distinct()
+        .join(with_audio.withColumn("audio", F.lit(True)), SONG_KEY, "left")
+        .join(base.select(*SONG_KEY, "duration_ms", "label", F.lit(True).alias("debut")), SONG_KEY, "left")
+        .join(texts.select("song_id", F.lit(True).alias("lyrics")), "song_id", "left")
+        .join(lyric_shares, "song_id", "left").join(tweet_shares, "song_id", "left")
+    )
+    met = {
+        "charted": F.lit(True), "audio": F.col("audio"), "debut": F.col("debut"), "lyrics": F.col("lyrics"),
+        "lyric_sentiment": F.expr("lyric_pos + lyric_neu + lyric_neg > 0"), "duration": F.col("duration_ms").isNotNull(),
+        "tweet_sentiment": F.expr("tweet_pos + tweet_neu + tweet_neg > 0"), "tier": F.expr("label between 0 and 6"),
+    }
+    missed = F.array_position(F.array(*[F.coalesce(met[name], F.lit(False)) for name in FUNNEL_STEPS]), False)
+    reached = songs.select(F.when(missed == 0, len(FUNNEL_STEPS)).otherwise(missed - 1).alias("reached"))
+    left = [F.count_if(F.col("reached") > step) for step in range(len(FUNNEL_STEPS))]
+    rows = reached.agg(F.array(*left).alias("left")).select("left", F.posexplode("left").alias("at", "n_songs"))
+    names = F.array(*[F.lit(name) for name in FUNNEL_STEPS])
+    before = F.coalesce(F.get("left", F.col("at") - 1), F.col("n_songs"))
+    return rows.select((F.col("at") + 1).alias("step"), F.get(names, F.col("at")).alias("stage"), "n_songs", (before - F.col("n_songs")).alias("n_lost"))
+
+
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     report, bundle = train_and_evaluate_job(spark, root)
     _BUNDLES[root] = bundle.path

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job in the package relies on: UTC wall-clock times, adaptive
 # execution (runtime broadcast decisions, partition coalescing, skew-join splitting)
@@ -36,13 +35,6 @@ def build_session(
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs depend on to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -68,16 +60,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/chartcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python code."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    return uri
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its filesystem (local or any Hadoop-compatible store)."""
     jvm = spark.sparkContext._jvm
@@ -86,5 +68,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

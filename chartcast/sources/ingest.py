@@ -15,7 +15,7 @@ from chartcast.operators import catalog as catalog_ops
 from chartcast.operators import lyrics as lyric_ops
 from chartcast.operators.charts import week_sql, with_week
 from chartcast.operators.common import first_per_group
-from chartcast.session import checkpoint_root, exists, work_path
+from chartcast.session import exists, materialise, work_path
 from chartcast.sources.schemas import TWEETS
 
 CLEAN_CHART_COLUMNS = [
@@ -31,6 +31,8 @@ CLEAN_CHART_COLUMNS = [
     "weeks_on_chart",
 ]
 
+ENTRY_KEY = ["chart", "week", "week_position"]
+
 CLEAN_CHART_SCHEMA = T.StructType(
     [
         T.StructField("chart", T.StringType()),
@@ -81,10 +83,28 @@ def split_chart_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def replace_partitions(rows: DataFrame, column: str, table_path: str) -> None:
+    """Write ``rows`` in place of the table's partitions that they belong to.
+
+    Rebalancing gathers a partition's rows in few files, and splits those of a very large one.
+    """
+    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(table_path)
+
+
 def write_chart_entries(clean: DataFrame, quarantine: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the clean table partitioned by week and the quarantined rows beside it."""
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(table_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    """Merge a batch into the chart table, partitioned by week, and into the quarantined rows.
+
+    A batch may hold only some rows of a week: the others stay. Entries that it holds anew are
+    replaced, and quarantined rows that are already there are not added again.
+    """
+    if exists(clean.sparkSession, table_path):
+        stored = read_chart_table(clean.sparkSession, table_path).join(clean.select("week").distinct(), "week", "left_semi")
+        clean = materialise(stored.join(clean, ENTRY_KEY, "left_anti").unionByName(clean))
+    replace_partitions(clean, "week", table_path)
+    if exists(clean.sparkSession, quarantine_path):
+        quarantine = quarantine.exceptAll(quarantine.sparkSession.read.schema(quarantine.schema).parquet(quarantine_path))
+    quarantine.write.mode("append").parquet(quarantine_path)
 
 
 def read_chart_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -134,17 +154,10 @@ def upsert_tweets(spark: SparkSession, batch: DataFrame, table_path: str) -> Non
         touched = incoming.select("created_date").distinct()
         affected = current.join(touched, "created_date", "left_semi")
         merged = latest_collection(affected.select(*incoming.columns).unionByName(incoming))
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = materialise(merged)
     else:
         merged = incoming
-    (
-        merged.repartition("created_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("created_date")
-        .parquet(table_path)
-    )
+    replace_partitions(merged, "created_date", table_path)
 
 
 def read_tweet_table(spark: SparkSession, table_path: str) -> DataFrame:

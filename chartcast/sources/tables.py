@@ -6,14 +6,16 @@ read with :func:`read_csv_table`, which keeps multi-line quoted text intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartcast.sources.schemas import SCHEMAS
 
 # Keeps surrounding spaces, and tells missing cells from empty ones.
-CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+CSV_FORMAT = {
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N", "escape": '"', "lineSep": "\n",
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,35 +43,42 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+def escaped(text: Column) -> Column:
+    """Write backslashes, carriage returns and NUL characters, which CSV readers alter, as backslash pairs."""
+    for plain, pair in (("\\", "\\\\"), ("\r", "\\r"), ("\0", "\\0")):
+        text = F.replace(text, F.lit(plain), F.lit(pair))
+    return text
+
+
+def unescaped(text: Column) -> Column:
+    """Undo :func:`escaped`."""
+    def plain(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\r"), F.lit("\r")), F.lit("\\0"), F.lit("\0"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
+
+
+def text_columns(schema: T.StructType) -> list[str]:
+    return [field.name for field in schema.fields if isinstance(field.dataType, T.StringType)]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV export whose text cells may span lines and embed quotes.
+    """Read CSV files of :func:`write_csv_table`, with every value as it was.
 
-    A leading unnamed index column, as written by dataframe libraries, is dropped when
-    the header has one more column than the schema. Missing cells read ``\\N``, as written by
-    :func:`write_csv_table`.
+    A leading unnamed index column, as added by dataframe libraries when a sheet was edited
+    with them, is dropped when the header has one more column than the schema.
     """
-    header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("emptyValue", "").options(**CSV_TEXT)
-    if len(header) == len(schema.fields) + 1:
-        padded = T.StructType([T.StructField("_index", T.StringType())] + list(schema.fields))
-        return reader.schema(padded).csv(path).drop("_index")
-    return reader.schema(schema).csv(path)
+    reader = spark.read.options(header=True, multiLine=True, **CSV_FORMAT)
+    columns = list(schema.fields)
+    if len(reader.csv(path).columns) == len(columns) + 1:
+        columns.insert(0, T.StructField("_index", T.StringType()))
+    rows = reader.schema(T.StructType(columns)).csv(path)
+    return rows.withColumns({name: unescaped(F.col(name)) for name in text_columns(schema)}).select(schema.fieldNames())
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a stage as headed CSV; array and struct columns are stored as JSON text."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    df.select(cols).write.mode("overwrite").option("header", True).option("escape", '"').options(**CSV_TEXT).csv(path)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a stage as Parquet; with ``partition_by`` only the partitions present are replaced."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write a table as headed CSV; array and struct columns are stored as JSON text."""
+    nested = [field.name for field in df.schema.fields if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType))]
+    flat = df.withColumns({name: F.to_json(name) for name in nested}) if nested else df
+    rows = flat.withColumns({name: escaped(F.col(name)) for name in text_columns(flat.schema)})
+    rows.write.mode("overwrite").options(header=True, **CSV_FORMAT).csv(path)
