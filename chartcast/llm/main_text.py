@@ -111,9 +111,14 @@ def main_text(html: Column, weights: dict[tuple[str, str], float]) -> Column:
 
 
 def fitted_weights(pages: DataFrame) -> dict[tuple[str, str], float]:
-    """Learn from ``LABELLED_PAGES`` pages with an article element, chosen by hash."""
-    marked = pages.filter(F.col("html").contains("<article")).select("html")
-    return learn_weights([row["html"] for row in marked.orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES).collect()])
+    """Learn from ``LABELLED_PAGES`` different pages with an article element, chosen by hash.
+
+    Hashes are compared first, so that only the chosen pages reach the driver.
+    """
+    marked = pages.filter(F.col("html").contains("<article")).select("html", F.xxhash64("html").alias("_hash"))
+    chosen = marked.select("_hash").distinct().orderBy("_hash").limit(LABELLED_PAGES)
+    rows = marked.join(chosen, "_hash", "left_semi").groupBy("_hash").agg(F.min("html").alias("html"))
+    return learn_weights([row["html"] for row in rows.collect()])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
