@@ -4,7 +4,9 @@ The paths of each host form a tree. Segments that vary from page to page (number
 in a path where nearly every page has a value of its own) become wildcards, so that pages
 from one program share a template. URLs that a rule covers serve as labelled examples.
 Branches below the same parent whose labels do not differ significantly are merged, and a
-branch is rejected if the smoothed share of blocked examples in it is too high.
+branch is rejected if the smoothed share of blocked examples in it is too high. A branch
+without examples is judged by those of the same template on other hosts; if there are none
+either, by those below its parent.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ MIN_VALUES = 20
 PAGES_PER_VALUE = 3.0
 # Branches merge if their shares of blocked examples differ by no more standard errors than this.
 MERGE_ERRORS = 2.0
-# The smoothed share starts from this many examples with this share of blocked ones.
+# A smoothed share starts from this many examples, or hosts. Where nothing else is known, this share of them is blocked.
 PRIOR_WEIGHT = 4.0
 PRIOR_BLOCKED = 0.2
 MAX_BLOCKED = 0.5
@@ -77,20 +79,34 @@ def templates(urls: DataFrame) -> DataFrame:
     )
 
 
+def share_across_hosts(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Smoothed share of blocked examples for ``keys``. Each host counts once, so that no large one decides for all."""
+    hosts = counts.filter("n > 0").groupBy("host", *keys).agg((F.sum("blocked") / F.sum("n")).alias("share"))
+    return hosts.groupBy(*keys).agg(((F.sum("share") + PRIOR_WEIGHT * PRIOR_BLOCKED) / (F.count("*") + PRIOR_WEIGHT)).alias(name))
+
+
 def branch_verdicts(labelled: DataFrame) -> DataFrame:
     """Verdict for each ``host``, ``_parent``, ``_branch``, from the rows' boolean ``_blocked`` (null: no example)."""
-    counts = labelled.groupBy("host", "_parent", "_branch").agg(
+    counts = stored(labelled.groupBy("host", "_parent", "_branch").agg(
         F.count("_blocked").alias("n"), F.coalesce(F.count_if("_blocked"), F.lit(0)).alias("blocked")
-    )
+    ), "url-examples")
     parents = counts.groupBy("host", "_parent").agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
     share = F.col("all_blocked") / F.greatest("all_n", F.lit(1))
     error = F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1)))
     alike = (F.col("n") == 0) | (F.abs(F.col("blocked") / F.greatest("n", F.lit(1)) - share) <= MERGE_ERRORS * error)
     grouped = counts.join(parents, ["host", "_parent"]).withColumn("_group", F.when(alike, F.lit("*")).otherwise(F.concat(F.lit("/"), "_branch")))
-    merged = grouped.groupBy("host", "_parent", "_group").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
-    purity = (F.col("blocked") + PRIOR_WEIGHT * PRIOR_BLOCKED) / (F.col("n") + PRIOR_WEIGHT)
-    decided = merged.select("host", "_parent", "_group", F.when(purity > MAX_BLOCKED, "block").otherwise("allow").alias("_verdict"))
-    return grouped.select("host", "_parent", "_branch", "_group").join(decided, ["host", "_parent", "_group"]).drop("_group")
+    merged = grouped.groupBy("host", "_parent", "_group").agg(F.sum("n").alias("group_n"), F.sum("blocked").alias("group_blocked"))
+    known = (
+        grouped.join(merged, ["host", "_parent", "_group"])
+        .join(share_across_hosts(counts, ["_parent", "_branch"], "same_template"), ["_parent", "_branch"], "left")
+        .join(share_across_hosts(counts, ["_parent"], "same_parent"), "_parent", "left")
+    )
+    # Examples of the same template elsewhere say more about a branch than its neighbours on the host.
+    elsewhere = (F.col("n") == 0) & F.col("same_template").isNotNull()
+    expected = F.coalesce("same_template", "same_parent", F.lit(PRIOR_BLOCKED))
+    own = (F.col("group_blocked") + PRIOR_WEIGHT * expected) / (F.col("group_n") + PRIOR_WEIGHT)
+    purity = F.when(elsewhere, expected).otherwise(own)
+    return known.select("host", "_parent", "_branch", F.when(purity > MAX_BLOCKED, "block").otherwise("allow").alias("_verdict"))
 
 
 def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:

@@ -90,3 +90,11 @@ def test_urls_follow_the_longest_rule_then_their_branch(spark):
         ("", "", None, "allow"), ("", "", None, "allow"),
     ]
     assert rows[8].verdict == "block" and rows[16].verdict == "allow" and len(rows) == len(urls)
+
+
+def test_urls_without_examples_follow_their_template_on_other_hosts(spark):
+    urls = [f"http://{host}.example.org/{part}/{k}" for host in "abcdef" for part in ("es", "fr") for k in range(3)]
+    asked = {"http://shop.net/es/1": "block", "http://shop.net/fr/1": "allow", "http://shop.com/es/1": "block", "http://shop.com/fr/2": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id int, url string")
+    rows = {r.page_id: r.verdict for r in url_templates.judged_urls(pages).collect()}
+    assert [rows[len(urls) + k] for k in range(len(asked))] == list(asked.values())
