@@ -5,8 +5,8 @@ inside roles and texts are escaped, so no text can pass for a turn's mark, and r
 output back restores every text exactly.
 
 A conversation beyond the budget is cut between turns: running totals of the turns' tokens
-choose how many fit. Each later window repeats the system turn and the last turns before
-it, as context. The loss mask covers the assistant's texts, but not repeated ones, so that
+choose how many fit. Each later window repeats the system turn and as many of the last turns
+before it as fit, as context. The loss mask covers the assistant's texts, but not repeated ones, so that
 each is learned once.
 """
 
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from chartcast.llm.tables import let
 
 BUDGET = 1024
-# Turns before a window that it repeats, if they take no more than this share of the budget.
-HISTORY_TURNS = 2
+# Share of the budget that new turns leave to repeated ones.
 HISTORY_SHARE = 0.25
 TRAINED_ROLE = "assistant"
 
@@ -66,7 +65,8 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
 
     Null roles and texts are empty. Turns of equal number follow each other by role and text, and
     repeated rows stay; turns without a number come last. New turns take at most the budget less the share for history and the
-    system turn; only a single longer turn exceeds it, as turns are never cut.
+    system turn; a single longer turn may take more, as turns are never cut. Repeated turns fill what is left,
+    so a window exceeds the budget only if one new turn does so beside the system turn.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     turn = F.struct(
@@ -75,19 +75,30 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     system = F.when(F.get("turns", F.lit(0))["role"] == "system", F.slice("turns", 1, 1)).otherwise(F.slice("turns", 1, 0))
     history = int(budget * HISTORY_SHARE)
-    room = F.greatest(F.lit(1), F.lit(budget - history) - F.coalesce(F.get("_system", F.lit(0))["tokens"], F.lit(0)))
+    whole_room = F.lit(budget) - F.coalesce(F.get("_system", F.lit(0))["tokens"], F.lit(0))
+    room = F.greatest(F.lit(1), whole_room - history)
     cut = whole.withColumn("_system", system).withColumn("_starts", window_starts(F.col("turns"), room))
 
+    def last_fitting(turns: Column, room: Column) -> Column:
+        """How many of the last ``turns`` take no more than ``room`` together."""
+        return F.aggregate(
+            F.reverse(turns), F.struct(room.cast("long").alias("left"), F.lit(0).alias("n")),
+            lambda seen, t: F.struct((seen["left"] - t["tokens"]).alias("left"), (seen["n"] + (seen["left"] >= t["tokens"]).cast("int")).alias("n")),
+            lambda seen: seen["n"],
+        )
+
     def window(start: Column, n: Column) -> Column:
-        first = F.greatest(F.size("_system"), start - HISTORY_TURNS)
+        # Every turn takes a token at least, so no more turns than the budget can fit.
+        first = F.greatest(F.size("_system"), start - budget)
         end = F.coalesce(F.get("_starts", n + 1), F.size("turns"))
-        before, new = F.slice("turns", first + 1, F.greatest(F.lit(0), start - first)), F.slice("turns", start + 1, end - start)
+        earlier, new = F.slice("turns", first + 1, F.greatest(F.lit(0), start - first)), F.slice("turns", start + 1, end - start)
+        left = F.aggregate(new, whole_room.cast("long"), lambda rest, t: rest - t["tokens"])
+        before = let(last_fitting(earlier, left), lambda fitting: F.slice("turns", start - fitting + 1, fitting))
         return F.struct(n.alias("window"), before.alias("_before"), new.alias("_new"))
 
     # Each window takes its own turns along, so that a long conversation is not copied into every one.
     each = cut.select("conv_id", "_system", F.explode(F.transform("_starts", window)).alias("_w")).select("conv_id", "_system", "_w.*")
-    spent = F.aggregate("_before", F.lit(0).cast("long"), lambda total, t: total + t["tokens"])
-    repeated = F.concat("_system", F.when(spent <= history, F.col("_before")).otherwise(F.slice("_before", 1, 0)))
+    repeated = F.concat("_system", "_before")
     windows = each.withColumn("_repeated", F.when(F.col("window") == 0, F.slice("_new", 1, 0)).otherwise(repeated))
     written = F.transform(F.concat("_repeated", "_new"), lambda t, n: F.struct(
         F.concat(F.lit("<turn "), escaped(t["role"]), F.lit(">")).alias("head"), escaped(t["text"]).alias("body"),

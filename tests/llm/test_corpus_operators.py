@@ -79,6 +79,14 @@ def test_windows_keep_the_budget_and_learn_each_answer_once(spark):
     assert len(learned) == 20 and learned[0].startswith("turn 2 \\l/turn\\g")
 
 
+def test_windows_repeat_the_last_turns_that_fit(spark):
+    turns = [(1, k, "user", "." * n) for k, n in enumerate([700, 300, 400, 100, 650])]
+    df = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    windows = chat_windows.formatted_windows(df, budget=1000).orderBy("window").collect()
+    # Before the last window, the turn of 100 signs fits, but not the one of 400 before it.
+    assert [w.n_repeated for w in windows] == [0, 0, 2, 1]
+
+
 def test_urls_follow_the_longest_rule_then_their_branch(spark):
     urls = ["http://A.org/x?y", "http://b.example.org/es/1", "http://example.org/en/12", "ftp://x.net/de/5#z", "http://org", None, "no scheme"]
     urls += [f"http://shop.com/de/{k}" for k in range(9)] + ["http://shop.com/fr/1"]
