@@ -24,8 +24,7 @@ TRAINED_ROLE = "assistant"
 
 # Replaced in this order, and restored in the reverse order. No replacement holds a bracket.
 ESCAPES = {"\\": "\\b", "<": "\\l", ">": "\\g"}
-# A word with the space before it, or a sign: about a token of a byte-pair vocabulary for every four letters.
-TOKEN = r"\p{L}{1,4}|\p{N}{1,3}|[^\s\p{L}\p{N}]"
+TAIL = "</turn>\n"
 
 
 def escaped(text: Column) -> Column:
@@ -40,6 +39,15 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def head(role: Column) -> Column:
+    return F.concat(F.lit("<turn "), escaped(role), F.lit(">"))
+
+
+def written(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window."""
+    return F.concat(head(role), escaped(text), F.lit(TAIL))
+
+
 def window_starts(turns: Column, budget: int) -> Column:
     """Positions of the turns that open a window: those with which the running total would exceed the budget."""
     return F.aggregate(
@@ -63,14 +71,20 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     Returns ``conv_id``, ``window`` (from 0), ``formatted``, ``n_repeated`` (leading turns that an
     earlier window holds already) and ``loss_spans`` (structs ``start, end`` in characters).
 
+    The column ``tokens``, if there is one, holds how many tokens each turn takes as ``written``. Without
+    it, or where it is null, a turn counts with its UTF-8 bytes: a byte-level tokenizer never makes more tokens,
+    so windows keep the budget, but do not use all of it.
+
     Null roles and texts are empty. Turns of equal number follow each other by role and text, and
     repeated rows stay; turns without a number come last. New turns take at most the budget less the share for history and the
     system turn; a single longer turn may take more, as turns are never cut. Repeated turns fill what is left,
     so a window exceeds the budget only if one new turn does so beside the system turn.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
+    most = F.octet_length(written(role, text))
+    tokens = F.greatest(F.coalesce("tokens", most), F.lit(1)) if "tokens" in turns.columns else most
     turn = F.struct(
-        F.isnull("turn").alias("last"), F.col("turn"), role.alias("role"), text.alias("text"), (F.regexp_count(text, F.lit(TOKEN)) + 4).cast("long").alias("tokens")
+        F.isnull("turn").alias("last"), F.col("turn"), role.alias("role"), text.alias("text"), tokens.cast("long").alias("tokens")
     )
     whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     system = F.when(F.get("turns", F.lit(0))["role"] == "system", F.slice("turns", 1, 1)).otherwise(F.slice("turns", 1, 0))
@@ -100,30 +114,29 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     each = cut.select("conv_id", "_system", F.explode(F.transform("_starts", window)).alias("_w")).select("conv_id", "_system", "_w.*")
     repeated = F.concat("_system", "_before")
     windows = each.withColumn("_repeated", F.when(F.col("window") == 0, F.slice("_new", 1, 0)).otherwise(repeated))
-    written = F.transform(F.concat("_repeated", "_new"), lambda t, n: F.struct(
-        F.concat(F.lit("<turn "), escaped(t["role"]), F.lit(">")).alias("head"), escaped(t["text"]).alias("body"),
+    parts = F.transform(F.concat("_repeated", "_new"), lambda t, n: F.struct(
+        head(t["role"]).alias("head"), escaped(t["text"]).alias("body"),
         ((t["role"] == TRAINED_ROLE) & (n >= F.size("_repeated"))).alias("trained"),
     ))
-    tail = "</turn>\n"
-    lines = windows.select("conv_id", "window", F.size("_repeated").alias("n_repeated"), written.alias("_lines"))
+    lines = windows.select("conv_id", "window", F.size("_repeated").alias("n_repeated"), parts.alias("_lines"))
     spans = F.aggregate(
         "_lines",
         F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans")),
         lambda seen, line: F.struct(
-            (seen["at"] + F.length(line["head"]) + F.length(line["body"]) + len(tail)).alias("at"),
+            (seen["at"] + F.length(line["head"]) + F.length(line["body"]) + len(TAIL)).alias("at"),
             F.when(line["trained"], F.concat(seen["spans"], F.array(F.struct(
                 (seen["at"] + F.length(line["head"])).alias("start"), (seen["at"] + F.length(line["head"]) + F.length(line["body"])).alias("end"),
             )))).otherwise(seen["spans"]).alias("spans"),
         ),
         lambda seen: seen["spans"],
     )
-    formatted = F.array_join(F.transform("_lines", lambda line: F.concat(line["head"], line["body"], F.lit(tail))), "")
+    formatted = F.array_join(F.transform("_lines", lambda line: F.concat(line["head"], line["body"], F.lit(TAIL))), "")
     return lines.select("conv_id", "window", formatted.alias("formatted"), "n_repeated", spans.alias("loss_spans"))
 
 
 def read_back(formatted: Column) -> Column:
     """The turns of a formatted window, as structs ``role, text``."""
-    lines = F.filter(F.split(formatted, "</turn>\n"), lambda line: line != "")
+    lines = F.filter(F.split(formatted, TAIL), lambda line: line != "")
     return F.transform(lines, lambda line: F.struct(
         unescaped(F.substring_index(F.substring(line, len("<turn ") + 1, F.length(line)), ">", 1)).alias("role"),
         unescaped(F.substring_index(line, ">", -1)).alias("text"),

@@ -87,6 +87,17 @@ def test_windows_repeat_the_last_turns_that_fit(spark):
     assert [w.n_repeated for w in windows] == [0, 0, 2, 1]
 
 
+def test_windows_keep_the_budget_of_the_tokenizer(spark):
+    # Made-up turns.
+    texts = ["今天天气很好，我们去公园散步吧。" * 2, "Сегодня хорошая погода, пойдём гулять. " * 2, "<<\\>> \n\n\t <a>" * 6, "The cat sat on the mat. " * 5]
+    size = lambda text: len(token_ids.load(token_ids.default_tokenizer()).encode(text, add_special_tokens=False).ids)
+    df = spark.createDataFrame([(k % 4, k, "user", texts[k % 4]) for k in range(80)], "conv_id int, turn int, role string, text string")
+    counted = {r.text: size(r.written) for r in df.select("text", chat_windows.written(F.col("role"), F.col("text")).alias("written")).distinct().collect()}
+    exact = df.join(spark.createDataFrame(list(counted.items()), "text string, tokens int"), "text")
+    safe, full = ([size(w.formatted) for w in chat_windows.formatted_windows(turns, budget=300).collect()] for turns in (df, exact))
+    assert max(safe) <= 300 and 250 < max(full) <= 300 and len(full) < len(safe)
+
+
 def test_urls_follow_the_longest_rule_then_their_branch(spark):
     urls = ["http://A.org/x?y", "http://b.example.org/es/1", "http://example.org/en/12", "ftp://x.net/de/5#z", "http://org", None, "no scheme"]
     urls += [f"http://shop.com/de/{k}" for k in range(9)] + ["http://shop.com/fr/1"]
