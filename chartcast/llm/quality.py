@@ -2,13 +2,17 @@
 
 Each document becomes a short vector of transformed text statistics. For every language and
 source, the minimum-covariance-determinant method estimates the centre and the covariance of
-ordinary documents: starting from medians, it repeatedly refits both to the three quarters
-of the documents that lie nearest, so that junk cannot distort them. A document whose
+ordinary documents: from several starts, it refits both to the half of the documents that lie
+nearest until the determinant of the covariance stops falling, and keeps the smallest, so that
+junk cannot distort them unless it is the larger part. A document whose
 Mahalanobis distance from the centre is too large is rejected.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +23,14 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Share of a group's documents that its estimates are fitted to, and how often they are refitted.
-CORE_SHARE = 0.75
-REFITS = 2
+# Share of a group's documents that its estimates are fitted to, and what the covariance of that half is
+# multiplied by to be that of all, if five values are distributed normally.
+CORE_SHARE = 0.5
+CORE_FACTOR = 1.912
+# The fit starts from these quantiles of every statistic, as junk may lie on either side.
+STARTS = [0.25, 0.5, 0.75]
+# Refitting ends when the logarithm of the determinant falls by less.
+MIN_FALL = 0.001
 # Groups with fewer documents share the estimates of all small sources of their language.
 MIN_GROUP = 200
 # A distance beyond this is an outlier: ordinary vectors of five values exceed it about once in 10^7.
@@ -101,6 +110,7 @@ def squared_distance(x: Column, centre: Column, whitening: Column) -> Column:
 def with_whitening(moments: DataFrame) -> DataFrame:
     """Replace the covariances ``c..`` by the array ``whitening``: the inverse of their Cholesky factor, row by row.
 
+    ``size`` is the logarithm of their determinant.
     One is added to every variance: the assumed spreads, in which the vectors are measured.
     """
     size, col = range(len(NAMES)), lambda kind, i, j: F.col(f"{kind}{i}{j}")
@@ -113,25 +123,32 @@ def with_whitening(moments: DataFrame) -> DataFrame:
     for i in size:
         inverse = {f"w{i}{j}": -dot(col("f", i, k) * col("w", k, j) for k in range(j, i)) / col("f", i, i) for j in range(i)}
         moments = moments.withColumns(inverse | {f"w{i}{i}": 1 / col("f", i, i)})
-    return moments.select("group", "centre", F.array(*[col("w", i, j) for i, j in PAIRS]).alias("whitening"))
+    log_determinant = 2 * sum((F.log(col("f", i, i)) for i in size), F.lit(0.0))
+    return moments.select("group", "start", log_determinant.alias("size"), "centre", F.array(*[col("w", i, j) for i, j in PAIRS]).alias("whitening"))
 
 
 def fit(vectors: DataFrame) -> DataFrame:
     """``centre`` and ``whitening`` for each ``group`` of ``vectors``, from the column ``x``."""
     each = range(len(NAMES))
-    flat = vectors.select("group", *[F.col("x")[i].alias(f"x{i}") for i in each])
+    flat = stored(vectors.select("group", *[F.col("x")[i].alias(f"x{i}") for i in each]), "vectors")
     x = F.array(*[f"x{i}" for i in each])
     unit = F.array(*[F.lit(float(i == j)) for i, j in PAIRS])
-    medians = flat.groupBy("group").agg(F.array(*[F.percentile_approx(f"x{i}", 0.5) for i in each]).alias("centre"))
-    groups = stored(medians.withColumn("whitening", unit), "estimates")
-    for _ in range(REFITS):
-        measured = flat.join(groups, "group").select(flat["*"], squared_distance(x, F.col("centre"), F.col("whitening")).alias("d"))
-        reach = stored(measured.groupBy("group").agg(F.percentile_approx("d", CORE_SHARE).alias("reach")), "reaches")
-        moments = measured.join(reach, "group").filter("d <= reach").groupBy("group").agg(
-            F.array(*[F.avg(f"x{i}") for i in each]).alias("centre"), *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS]
+    quantiles = flat.groupBy("group").agg(*[F.percentile_approx(f"x{i}", STARTS).alias(f"q{i}") for i in each])
+    starts = F.array(*[F.array(*[F.col(f"q{i}")[n] for i in each]) for n in range(len(STARTS))])
+    falling = stored(quantiles.select("group", F.posexplode(starts).alias("start", "centre")).select("*", unit.alias("whitening"), F.lit(math.inf).alias("least")), "starts")
+    fits = []
+    while not fits or not falling.isEmpty():
+        measured = flat.join(falling, "group").select(flat["*"], "start", squared_distance(x, F.col("centre"), F.col("whitening")).alias("d"))
+        reach = stored(measured.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE).alias("reach")), "reaches")
+        moments = measured.join(reach, ["group", "start"]).filter("d <= reach").groupBy("group", "start").agg(
+            F.array(*[F.avg(f"x{i}") for i in each]).alias("centre"),
+            *[(CORE_FACTOR * F.covar_pop(f"x{i}", f"x{j}")).alias(f"c{i}{j}") for i, j in PAIRS],
         )
-        groups = stored(with_whitening(moments), "estimates")
-    return groups
+        refitted = with_whitening(moments).join(falling.select("group", "start", "least"), ["group", "start"])
+        fits.append(stored(refitted, "estimates"))
+        falling = fits[-1].filter(F.col("size") < F.col("least") - MIN_FALL).select("group", "start", "centre", "whitening", F.col("size").alias("least"))
+    smallest = reduce(DataFrame.unionByName, fits).groupBy("group").agg(F.min(F.struct("size", "centre", "whitening")).alias("fit"))
+    return stored(smallest.select("group", "fit.centre", "fit.whitening"), "estimates")
 
 
 def estimates(measured: DataFrame) -> DataFrame:

@@ -64,6 +64,15 @@ def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark):
     assert judged[1001]._stats.n_repeat_words == 80 and judged[1002]._stats.n_words == 0
 
 
+def test_quality_rejects_junk_that_makes_up_much_of_a_source(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(500)]
+    texts = [[rng.choice(vocabulary) for _ in range(80)] for _ in range(500)]
+    rows = [(k, " ".join(w + "$" * rng.randrange(2, 5) if k < 200 else w for w in words), "en", "web") for k, words in enumerate(texts)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.filter("_kept").collect()} == set(range(200, 500))
+
+
 def test_windows_keep_the_budget_and_learn_each_answer_once(spark):
     turns = [(1, 0, "system", "Be <kind> \\ brief")]
     for k in range(1, 41):
