@@ -120,6 +120,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's ``print`` and ``component_id``, the smallest doc_id that links of near fingerprints reach.
 
+    ``root`` is the fingerprint that names the group, also where ids are repeated or null.
     Documents with a null id take part; they never name a component unless it holds no other id.
     Repeated rows stay. An empty table gives an empty result.
     """
@@ -128,17 +129,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     roots = smallest_reachable(near_links(known.select("print"), max_bits))
     linked = known.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(named, "root").select("print", "component_id"), "print")
+    return prints.join(linked.join(named, "root").select("print", "root", "component_id"), "print")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id.
 
-    Documents with a null id stay if their group holds no id, one for each fingerprint.
+    A document with a null id stays only if its group holds no id.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    apart = F.when(F.col("doc_id").isNull(), F.col("print"))
-    first = groups.groupBy(F.col("doc_id").alias("_id"), apart.alias("_apart")).agg(F.min("print").alias("_first")).drop("_apart")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "print")
+    groups = near_duplicate_groups(docs, shingle_words, max_bits).groupBy("root").agg(F.min(order).alias("_least"))
+    first = groups.select(F.col("_least.doc_id").alias("_id"), F.col("_least.print").alias("_first"))
     printed = docs.withColumn("_print", fingerprint(F.col("text"), shingle_words))
     chosen = printed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_first")), "left_semi")
     copies = Window.partitionBy("doc_id", "_print").orderBy("text")

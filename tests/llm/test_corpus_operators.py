@@ -54,6 +54,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "alone and without a number"), (2, text), (7, rows[3][1]), (8, "")]
 
 
+def test_groups_stay_apart_where_ids_are_repeated_or_null(spark):
+    long = {name: " ".join(f"{name}{k}" for k in range(3000)) for name in "abc"}
+    near = long["c"] + " " + " ".join(f"more{k}" for k in range(20))
+    prints = [simhash.fingerprint_of(text.encode()) for text in (long["c"], near)]
+    assert 0 < (prints[0] ^ prints[1]).bit_count() <= simhash.MAX_BITS
+    rows = [(1, long["a"]), (2, long["a"]), (1, long["b"]), (3, long["b"]), (None, long["c"]), (None, near)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "c"), (1, "a"), (1, "b")]
+
+
 def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(500)]
