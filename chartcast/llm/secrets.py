@@ -2,9 +2,9 @@
 
 Three patterns find keys by their form: values assigned to telling names, cloud access keys
 and long hexadecimal strings. Other keys look random: a window slides over each candidate
-string, and the Shannon entropy of the characters in it is updated from the counts of the
+string, or what the patterns leave of it, and the Shannon entropy of the characters in it is updated from the counts of the
 character that leaves and the one that enters. A window above the threshold of the
-candidate's character class marks the whole candidate, unless an allowed form explains it.
+string's character class marks the whole string, unless an allowed form explains it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ KINDS = [*BASE_KINDS, "entropy"]
 WINDOW = 20
 # Strings that may be keys: long runs of key characters that hold a digit.
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-# Character classes, narrowest first, with the bits per character that a window must reach.
-CLASSES = {"[0-9]+": math.inf, "[0-9a-fA-F]+": 3.0, "[0-9A-Za-z]+": 3.7, ".+": 3.9}
+# Character classes, narrowest first, with the bits per character that a window must reach: 99 of 100 random
+# windows of the class do, for letters of one case also those of the 32 characters of base32.
+CLASSES = {"[0-9]+": math.inf, "[0-9a-fA-F]+": 2.9, "([0-9a-z]+|[0-9A-Z]+)": 3.34, ".+": 3.64}
 # Forms that look random but are no secrets: identifiers in groups, dates, paths and names in words.
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
@@ -107,18 +108,34 @@ def highest_entropy(candidate: Column) -> Column:
     return let(F.split(candidate, ""), lambda chars: slide(F.filter(chars, lambda c: c != "")))
 
 
+def outside(match: Column, base: Column) -> Column:
+    """The parts ``start, end`` of a match that no base span covers."""
+    touching = F.array_sort(F.filter(base, lambda b: (b["start"] < match["end"]) & (match["start"] < b["end"])))
+    part = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
+    return F.aggregate(
+        touching,
+        F.struct(match["start"].alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("parts")),
+        lambda seen, b: F.struct(
+            F.greatest(seen["at"], b["end"]).alias("at"),
+            F.when(b["start"] > seen["at"], F.concat(seen["parts"], part(seen["at"], b["start"]))).otherwise(seen["parts"]).alias("parts"),
+        ),
+        lambda seen: F.concat(seen["parts"], part(seen["at"], match["end"])),
+    )
+
+
 def random_spans(text: Column, base: Column) -> Column:
-    """Candidates of high entropy that no base span touches and no allowed form explains."""
+    """Candidates, or what base spans leave of them, that have a high entropy and no allowed form."""
     def is_secret(match: Column) -> Column:
         candidate = F.substring(text, match["start"] + 1, match["end"] - match["start"])
         limit = F.lit(math.inf)
         for pattern, bits in reversed(CLASSES.items()):
             limit = F.when(candidate.rlike(f"^{pattern}$"), bits).otherwise(limit)
         allowed = candidate.rlike("|".join(f"^{form}$" for form in ALLOWED))
-        touched = F.exists(base, lambda b: (b["start"] < match["end"]) & (match["start"] < b["end"]))
-        return F.when(allowed | touched, False).otherwise(highest_entropy(candidate) >= limit)
+        short = match["end"] - match["start"] < WINDOW
+        return F.when(short | allowed, False).otherwise(highest_entropy(candidate) >= limit)
 
-    return F.transform(F.filter(matches(text, CANDIDATE), is_secret), lambda m: span(m, "entropy"))
+    parts = F.flatten(F.transform(matches(text, CANDIDATE), lambda m: outside(m, base)))
+    return F.transform(F.filter(parts, is_secret), lambda m: span(m, "entropy"))
 
 
 def secret_spans(text: Column) -> Column:
