@@ -11,11 +11,12 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartcast.llm.tables import read
+from chartcast.operators.common import top_n_per_group
 
 PROFILE_SIZE = 300
 # Labelled texts that a language's profile is learned from, at most.
@@ -29,7 +30,7 @@ GUESS = T.StructType([T.StructField("lang", T.StringType()), T.StructField("scor
 def gram_codes(text: str) -> np.ndarray:
     """All n-grams of one to three letters of a text's words, each as one number; a space marks a word's ends."""
     letters = OTHERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # what is left may be fractions and the like
         return np.zeros(0, dtype=np.uint64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     pairs = codes[:-1] << np.uint64(21) | codes[1:]
@@ -71,12 +72,10 @@ class Profiles:
 
 
 def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
-    """A profile for each non-null ``lang`` with text, from ``TEXTS_PER_LANGUAGE`` of its texts, chosen by hash."""
-    chosen = (
-        labelled.filter("lang is not null and text is not null").select("lang", "text")
-        .withColumn("_n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
-        .filter(F.col("_n") <= TEXTS_PER_LANGUAGE).drop("_n")
-    )
+    """A profile for each non-null ``lang`` with text, from ``TEXTS_PER_LANGUAGE`` of its different texts, chosen by hash."""
+    texts = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
+    first = top_n_per_group(texts.select("lang", "_hash").distinct(), ["lang"], [F.asc("_hash")], TEXTS_PER_LANGUAGE)
+    chosen = texts.join(first, ["lang", "_hash"], "left_semi").groupBy("lang", "_hash").agg(F.min("text").alias("text"))
 
     def ranked(texts: pd.DataFrame) -> pd.DataFrame:
         grams = profile(np.concatenate([gram_codes(text) for text in texts["text"]]))

@@ -24,7 +24,7 @@ LABELLED_PAGES = 200
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|textarea|title|noscript|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)""",
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'"<>])*+)>|<[!?][^<>]*>|(?P<text>[^<]+|<)""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -34,6 +34,10 @@ PARTS = set("html head body main article section div aside nav header footer for
 BLOCKS = PARTS | set("p h1 h2 h3 h4 h5 h6 li dl dt dd pre blockquote tr td th figcaption hr address details summary".split())
 # Parts that are never main text, by element or by a word of their class, id or role.
 ASIDE = set("head nav aside header footer form menu dialog button select".split())
+# Elements without content or, for headings, whose names describe their looks.
+UNNAMED = set("area base br col embed hr img input link meta param source track wbr h1 h2 h3 h4 h5 h6".split())
+# Elements that also end where the next of their kind begins.
+UNCLOSED = set("p li dt dd tr td th".split())
 ASIDE_NAMES = re.compile(
     r"(?i)(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|modal|nav|navbar"
     r"|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|widget)(?![a-z])"
@@ -48,15 +52,21 @@ def tokens(html: str) -> Iterator[tuple[str, str, str, bool]]:
             yield "text", match["text"], *open_parts[-1][1:]
         elif match["tag"]:
             tag = match["tag"].lower()
-            if tag in PARTS:
-                if match["end"]:
-                    if any(part[0] == tag for part in open_parts):
-                        while open_parts.pop()[0] != tag:
-                            pass
-                else:
-                    names = " ".join("".join(found) for found in NAMES.findall(match["attributes"]))
-                    aside = open_parts[-1][2] or tag in ASIDE or bool(ASIDE_NAMES.search(names))
-                    open_parts.append((tag, f"{tag} {names}".strip(), aside))
+            within, part, aside = open_parts[-1]
+            if match["end"]:
+                if any(part[0] == tag for part in open_parts):
+                    while open_parts.pop()[0] != tag:
+                        pass
+            else:
+                if within in UNCLOSED and (tag == within or within == "p" and tag in BLOCKS):
+                    open_parts.pop()
+                    within, part, aside = open_parts[-1]
+                names = " ".join("".join(found) for found in NAMES.findall(match["attributes"]))
+                if tag in PARTS:
+                    open_parts.append((tag, f"{tag} {names}".strip(), aside or tag in ASIDE or bool(ASIDE_NAMES.search(names))))
+                elif tag == within or tag not in UNNAMED and ASIDE_NAMES.search(names):
+                    # Such an element, and those of its kind inside it, stand in the same part but are asides.
+                    open_parts.append((tag, part, True))
             yield "tag", tag, *open_parts[-1][1:]
 
 

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartcast.llm.tables import SPACE, let, read, stored
+from chartcast.llm.tables import SPACE, SPACES, let, read, stored
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -64,7 +64,7 @@ def repeated_words(words: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """Struct of ``n_words, word_chars, n_distinct, n_symbols, n_lines, n_dup_lines, n_repeat_words``, all 0 for a null text."""
     text = F.coalesce(text, F.lit(""))
-    bare = F.regexp_replace(text, rf"^{SPACE}+|{SPACE}+$", "")
+    bare = F.btrim(text, F.lit(SPACES))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"{SPACE}+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, SPACE, "")) > 0)
     of_words = let(words, lambda w: F.struct(

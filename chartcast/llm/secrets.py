@@ -34,7 +34,7 @@ CLASSES = {"[0-9]+": math.inf, "[0-9a-fA-F]+": 2.9, "([0-9a-z]+|[0-9A-Z]+)": 3.3
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9T_-]*",
-    r"/?([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*/?",
+    r"/?([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*+/?",
 ]
 MASK = "[secret]"
 
@@ -105,7 +105,7 @@ def highest_entropy(candidate: Column) -> Column:
         )
         return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, step, lambda s: math.log2(WINDOW) - s["least"] / WINDOW)
 
-    return let(F.split(candidate, ""), lambda chars: slide(F.filter(chars, lambda c: c != "")))
+    return let(F.filter(F.split(candidate, ""), lambda char: char != ""), slide)
 
 
 def outside(match: Column, base: Column) -> Column:

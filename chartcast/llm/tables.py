@@ -13,6 +13,7 @@ from chartcast.session import work_path
 
 # White space between words: the ASCII space and the control characters from tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
+SPACES = " \t\n\v\f\r"
 
 
 shipped: set[str] = set()

@@ -52,4 +52,8 @@ def token_ids(texts: list[str], path: str) -> Iterator[np.ndarray]:
     """The ids of each whole text, with the strings of special tokens read as these, and none added."""
     encode = encoder(path).encode
     for text in texts:
-        yield np.array(encode(text, allowed_special="all"), dtype="<u4")
+        try:
+            ids = encode(text, allowed_special="all")
+        except ValueError:  # a run of white space that is too long for the faster encoder
+            ids = load(path).encode(text, add_special_tokens=False).ids
+        yield np.array(ids, dtype="<u4")
