@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartcast.operators import lyrics as ops
+from chartcast.operators.corrections import corrected_cells, judged_corrections
 from chartcast.plans.charts import song_features_base
 from chartcast.session import materialise, work_path
 from chartcast.sources import ingest
@@ -72,6 +73,22 @@ def save_song_sheet(spark: SparkSession, root: str, sheet_path: str | None = Non
     return read_csv_table(spark, sheet_path, sheet.schema)
 
 
+def correct_song_sheet(
+    spark: SparkSession, root: str, corrections: DataFrame, folder: str | None = None
+) -> DataFrame:
+    """Correct any cells of the song sheet, given as rows ``song_id, column, value, corrected_at``.
+
+    Writes the tables ``sheet`` and ``rejected`` (corrections that don't count, with a reason)
+    below ``folder`` and returns the corrected sheet.
+    """
+    folder = folder or work_path(spark, "corrected_sheet")
+    sheet = save_song_sheet(spark, root)
+    judged = materialise(judged_corrections(sheet, "song_id", corrections))
+    judged.filter("reason is not null").write.mode("overwrite").parquet(f"{folder}/rejected")
+    corrected_cells(sheet, "song_id", judged).write.mode("overwrite").parquet(f"{folder}/sheet")
+    return spark.read.parquet(f"{folder}/sheet")
+
+
 def strip_section_headers(spark: SparkSession, root: str) -> DataFrame:
     return ops.strip_markers(Tables(spark, root).lyrics)
 
