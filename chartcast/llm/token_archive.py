@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartcast.llm.tables import read, stored
-from chartcast.llm.token_ids import default_tokenizer, token_ids
+from chartcast.llm.token_ids import default_tokenizer, id_type, token_ids
 from chartcast.session import work_path
 
 END_ID = 0
@@ -109,24 +109,25 @@ def unpack_ids(packed: bytes, checkpoints: bytes, n: int, tables: tuple[np.ndarr
 
 
 def encoded(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """A text's token ids and ``end_id``, as little-endian numbers of 32 bits (null text: empty)."""
+    """The bytes of a text's token ids and ``end_id``, as numbers of ``id_type`` (null text: empty)."""
+    kind = id_type(tokenizer_path)
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return pd.Series([found.tobytes() + end for found in token_ids(texts.tolist(), tokenizer_path)])
+        end = np.array([end_id], dtype=kind).tobytes()
+        return pd.Series([found.astype(kind).tobytes() + end for found in token_ids(texts.tolist(), tokenizer_path)])
 
     return ids(F.coalesce(text, F.lit("")))
 
 
-def global_code(tokens: DataFrame, most_bits: int = MOST_BITS) -> Code:
-    """The code for the ids in the column ``ids``, from their counts over all rows."""
+def global_code(tokens: DataFrame, kind: str, most_bits: int = MOST_BITS) -> Code:
+    """The code for the ids in the column ``ids``, numbers of type ``kind``, from their counts over all rows."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for frame in frames:
             for ids in frame["ids"]:
-                found = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids, dtype=kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -147,16 +148,17 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     """
     spark = docs.sparkSession
     tokens = stored(docs.select("doc_id", encoded(F.col("text"), tokenizer_path, end_id).alias("ids")), "token-ids")
-    code = global_code(tokens, most_bits)
+    kind = id_type(tokenizer_path)
+    code = global_code(tokens, kind, most_bits)
     lengths = pd.DataFrame({"id": code.ids.astype(np.int64), "bits": code.bits.astype(np.int32)})
     spark.createDataFrame(lengths, "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
 
     def block(doc_ids: list, parts: list[bytes], before: int, schema: pa.Schema) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(parts), dtype="<u4")
+        ids = np.frombuffer(b"".join(parts), dtype=kind)
         packed, checkpoints = pack_ids(ids, *words)
         row = {
             "part": TaskContext.get().partitionId(), "before": before, "n_ids": len(ids), "doc_ids": doc_ids,
-            "n_tokens": [len(part) // 4 for part in parts], "checkpoints": checkpoints, "packed": packed,
+            "n_tokens": [len(part) // ids.itemsize for part in parts], "checkpoints": checkpoints, "packed": packed,
         }
         return pa.RecordBatch.from_pylist([row], schema)
 
@@ -170,7 +172,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 doc_ids.append(doc_id)
                 parts.append(ids.as_py())
-                size += len(parts[-1]) // 4
+                size += len(parts[-1]) // np.dtype(kind).itemsize
                 if size >= BLOCK_IDS:
                     yield block(doc_ids, parts, before, schema)
                     doc_ids, parts, size, before = [], [], 0, before + size
@@ -178,8 +180,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             yield block(doc_ids, parts, before, schema)
 
     words = code.words()
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    fields = f"part int, before long, n_ids long, doc_ids array<{kind}>, n_tokens array<long>, checkpoints binary, packed binary"
+    fields = f"part int, before long, n_ids long, doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, n_tokens array<long>, checkpoints binary, packed binary"
     # The last key only keeps equal documents apart, so that many copies don't end in one task.
     ordered = tokens.sort("doc_id", F.xxhash64("ids"), "ids", F.monotonically_increasing_id())
     ordered.mapInArrow(pack, fields).write.parquet(f"{path}/blocks")

@@ -21,6 +21,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def id_type(path: str) -> str:
+    """The narrowest little-endian type for the ids of a tokenizer file."""
+    return "<u2" if load(path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 @lru_cache(maxsize=2)
 def load(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
@@ -50,10 +55,9 @@ def encoder(path: str):
 
 def token_ids(texts: list[str], path: str) -> Iterator[np.ndarray]:
     """The ids of each whole text, with the strings of special tokens read as these, and none added."""
-    encode = encoder(path).encode
+    encode = encoder(path).encode_to_numpy
     for text in texts:
         try:
-            ids = encode(text, allowed_special="all")
+            yield encode(text, allowed_special="all")
         except ValueError:  # a run of white space that is too long for the faster encoder
-            ids = load(path).encode(text, add_special_tokens=False).ids
-        yield np.array(ids, dtype="<u4")
+            yield np.array(load(path).encode(text, add_special_tokens=False).ids, dtype="<u4")
