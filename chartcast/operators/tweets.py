@@ -12,6 +12,8 @@ at scale, so the search is turned into an equi-join:
 * Posts are exploded to their distinct (day, gram) pairs, filtered map-side to usable
   grams, and joined to the song keys on (day, gram). Exact containment and the time
   window are then checked on the candidate pairs only.
+* These pairs can be kept as an index, partitioned by day, so that a week's search reads
+  only the fourteen days before it (``chartcast.sources.post_index``).
 
 A heavily discussed song makes its (day, gram) keys hot; adaptive execution splits
 such skewed join partitions, and the candidate pairs are deduplicated before the
@@ -27,6 +29,7 @@ from chartcast.functions import reference_sql as R
 from chartcast.functions.text import clean_post, remove_subject, subject_tokens, substrings_of_length
 from chartcast.operators.charts import SONG_FEATURES_BASE_CTE
 from chartcast.operators.common import first_per_group, top_n_per_group
+from chartcast.session import materialise
 from chartcast.sources.ingest import INGEST_TWEETS_SQL
 
 LOOKBACK_DAYS = 14
@@ -56,10 +59,17 @@ def song_subjects(songs: DataFrame) -> DataFrame:
     )
 
 
-def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def post_grams(posts: DataFrame) -> DataFrame:
+    """``(day, gram, tweet_id)``: the distinct grams of every post, under the day that it was made."""
+    dated = posts.select(F.to_date("created_at").alias("day"), "tweet_id", "text")
+    return dated.select("day", F.explode(text_grams(F.col("text"))).alias("gram"), "tweet_id")
+
+
+def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DAYS, index: DataFrame | None = None) -> DataFrame:
     """Distinct (song_id, tweet_id) pairs of posts naming the song within ``days`` before its week.
 
-    Different songs that share a song_id are each searched for.
+    Different songs that share a song_id are each searched for. ``index`` holds the stored
+    ``post_grams`` of the posts; without it they are listed here.
     """
     subjects = songs.select("song_id", "song", "performer", "week").distinct().select(
         "song_id", "week", subject_tokens(F.col("song"), F.col("performer")).alias("tokens"),
@@ -70,15 +80,16 @@ def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DA
     ).distinct()
     usable = song_grams.select("gram").distinct()
 
-    # Posts outside every song's window are left out before their grams are listed.
-    span = subjects.agg(F.date_sub(F.min("week"), days).alias("first"), F.max("week").alias("last"))
-    post_days = posts.select("tweet_id", F.to_date("created_at").alias("day"), "text").filter(
-        (F.col("day") >= span.select("first").scalar()) & (F.col("day") < span.select("last").scalar())
-    )
-    post_grams = post_days.select("tweet_id", "day", F.explode(text_grams(F.col("text"))).alias("gram")).join(
-        usable, "gram", "left_semi"
-    )
-    gram_df = post_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    # Posts outside every song's window are left out before their grams are listed or read.
+    span = subjects.agg(F.date_sub(F.min("week"), days).alias("first"), F.max("week").alias("last")).first()
+    searched = lambda day: (day >= F.lit(span["first"])) & (day < F.lit(span["last"]))
+    if index is None:
+        listed = post_grams(posts.filter(searched(F.to_date("created_at"))))
+    else:
+        listed = index.filter(searched(F.col("day")))
+    # Stored, as they are counted first and joined afterwards.
+    found = materialise(listed.join(usable, "gram", "left_semi").select("tweet_id", "day", "gram"))
+    gram_df = found.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     keyed = song_grams.join(gram_df, "gram", "left").fillna({"df": 0})
     song_key = first_per_group(keyed, ["subject"], [F.asc("df"), F.asc("gram")]).select("subject", "gram")
 
@@ -87,9 +98,7 @@ def tweets_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DA
         "gram",
         F.explode(F.sequence(F.date_sub("week", days), F.date_sub("week", 1))).alias("day"),
     )
-    candidates = windows.join(post_grams.select("tweet_id", "day", "gram"), ["day", "gram"]).select(
-        "subject", "tweet_id"
-    ).distinct()
+    candidates = windows.join(found, ["day", "gram"]).select("subject", "tweet_id").distinct()
     checked = (
         candidates.join(subjects, "subject")
         .join(posts.select("tweet_id", "created_at", "text"), "tweet_id")
