@@ -23,7 +23,7 @@ from chartcast.operators import model as model_ops
 from chartcast.operators import topics as topic_ops
 from chartcast.plans.catalog import AS_OF_TIME
 from chartcast.plans.text import lyric_shares_of, posts_of, remaining_posts_of, tweet_shares_of
-from chartcast.plans.training import Bundle
+from chartcast.plans.training import Bundle, counted_terms
 from chartcast.session import materialise
 from chartcast.sources.tables import Tables
 
@@ -92,8 +92,7 @@ def with_text_features(spark: SparkSession, root: str, candidates: DataFrame, bu
     tokens = corpus_ops.tokenize_documents(docs, t.stopwords)
     terms = corpus_ops.with_terms(tokens, corpus_ops.normalize_vocabulary(tokens, t.word_rules))
     processed = corpus_ops.preprocess(docs, corpus_ops.remove_frequent_terms(terms, bundle.frequent))
-    counts = topic_ops.count_vectors(processed, topic_ops.vocabulary(bundle.pruned))
-    topics = topic_ops.topic_features(texts, topic_ops.infer_topics(bundle.lda, counts))
+    topics = topic_ops.topic_features(texts, topic_ops.infer_topics(bundle.topics, counted_terms(processed, bundle.pruned)))
     return with_lyrics.join(tweet_shares.drop("n_tweets").withColumnRenamed("song_id", "post_key"), "post_key").join(
         topics.withColumnRenamed("song_id", "lyric_key"), "lyric_key"
     )

@@ -7,10 +7,10 @@ that loses executors resume from the last materialised stage.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.feature import ImputerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from chartcast.operators import corpus as corpus_ops
 from chartcast.operators import model as model_ops
 from chartcast.operators import topics as topic_ops
 from chartcast.operators.charts import CREDIT_KEY, SONG_KEY, filter_chart_weeks
+from chartcast.operators.topics import TopicModel
 from chartcast.plans.charts import song_features_base
 from chartcast.plans.lyrics import song_lyrics
 from chartcast.plans.text import (
@@ -32,6 +33,9 @@ from chartcast.plans.text import (
 from chartcast.session import exists, materialise, work_path
 from chartcast.sources.tables import Tables
 
+# Published versions of a bundle; the highest number is in use.
+RELEASE = "number long, version string"
+
 
 @dataclass
 class CorpusStages:
@@ -57,7 +61,7 @@ class TrainingStages:
 
 
 def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) -> CorpusStages:
-    tokens = corpus_ops.tokenize_documents(corpus, stopwords)
+    tokens = materialise(corpus_ops.tokenize_documents(corpus, stopwords))
     vocabulary = corpus_ops.normalize_vocabulary(tokens, rules)
     terms = corpus_ops.with_terms(tokens, vocabulary)
     frequent = corpus_ops.frequent_terms(terms)
@@ -71,8 +75,8 @@ def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) ->
 
 def training_stages(spark: SparkSession, root: str) -> TrainingStages:
     t = Tables(spark, root)
-    base = song_features_base(spark, root)
-    lyrics_by_song = song_lyrics(spark, root)
+    base = materialise(song_features_base(spark, root))
+    lyrics_by_song = materialise(song_lyrics(spark, root))
     lyric_shares = lyric_shares_of(lyrics_by_song, t.sentiment_lexicon, t.language_samples)
     remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
     tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
@@ -99,62 +103,76 @@ class Bundle:
 
     frequent: DataFrame
     pruned: DataFrame
-    lda: LocalLDAModel
+    topics: TopicModel
     imputer: ImputerModel
     forest: RandomForestClassificationModel
     path: str
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
+        """The bundle that was published last at ``path``."""
+        latest = spark.read.schema(RELEASE).parquet(f"{path}/releases").orderBy(F.desc("number"), F.desc("version")).first()
+        saved = f"{path}/{latest['version']}"
         return Bundle(
-            spark.read.parquet(f"{path}/frequent_terms"),
-            spark.read.parquet(f"{path}/dictionary"),
-            LocalLDAModel.load(f"{path}/topics"),
-            ImputerModel.load(f"{path}/imputer"),
-            RandomForestClassificationModel.load(f"{path}/forest"),
+            spark.read.parquet(f"{saved}/frequent_terms"),
+            spark.read.parquet(f"{saved}/dictionary"),
+            TopicModel.load(spark, f"{saved}/topics"),
+            ImputerModel.load(f"{saved}/imputer"),
+            RandomForestClassificationModel.load(f"{saved}/forest"),
             path,
         )
 
     def save(self) -> None:
-        self.frequent.write.mode("overwrite").parquet(f"{self.path}/frequent_terms")
-        self.pruned.write.mode("overwrite").parquet(f"{self.path}/dictionary")
-        self.lda.write().overwrite().save(f"{self.path}/topics")
-        self.imputer.write().overwrite().save(f"{self.path}/imputer")
-        self.forest.write().overwrite().save(f"{self.path}/forest")
-
-
-def fit_topic_model(stages: CorpusStages) -> tuple[LocalLDAModel, DataFrame]:
-    """Fit LDA on TF-IDF vectors; return it with the documents' count vectors."""
-    vocab = topic_ops.vocabulary(stages.pruned)
-    counts = topic_ops.count_vectors(stages.processed, vocab)
-    tfidf = topic_ops.tfidf_vectors(counts, stages.pruned, stages.n_docs)
-    return topic_ops.fit_topics(tfidf), counts
+        """Write all parts to a folder of their own, then publish it by one row.
+
+        Until that row is there, ``load`` gives the bundle published before, so a save that
+        stops halfway changes nothing. Earlier versions stay.
+        """
+        spark, releases = self.frequent.sparkSession, f"{self.path}/releases"
+        version = f"version-{uuid.uuid4().hex[:12]}"
+        saved = f"{self.path}/{version}"
+        self.frequent.write.parquet(f"{saved}/frequent_terms")
+        self.pruned.write.parquet(f"{saved}/dictionary")
+        self.topics.save(spark, f"{saved}/topics")
+        self.imputer.save(f"{saved}/imputer")
+        self.forest.save(f"{saved}/forest")
+        earlier = spark.read.schema(RELEASE).parquet(releases).count() if exists(spark, releases) else 0
+        spark.createDataFrame([(earlier + 1, version)], RELEASE).coalesce(1).write.mode("append").parquet(releases)
+
+
+def counted_terms(processed: DataFrame, pruned: DataFrame) -> DataFrame:
+    """Every document's dictionary terms with their counts, as the topic model reads them."""
+    return topic_ops.term_lists(processed, corpus_ops.bag_of_words(processed, pruned), "tf")
+
+
+def fit_topic_model(stages: CorpusStages) -> TopicModel:
+    """Fit topics to the documents' TF-IDF weights."""
+    weights = corpus_ops.tfidf_weights(corpus_ops.bag_of_words(stages.processed, stages.pruned), stages.pruned, stages.n_docs)
+    return topic_ops.fit_topics(topic_ops.term_lists(stages.processed, weights, "weight"), stages.pruned.count())
+
+
+def train_bundle(
+    spark: SparkSession, stages: TrainingStages, topics: TopicModel, rows: DataFrame, path: str
+) -> tuple[Bundle, DataFrame, DataFrame]:
+    """Fit the forest to the training part of ``rows`` (see ``training_rows``), save the bundle, return it with both parts."""
+    assembled = materialise(model_ops.assemble_features(rows))
+    split = model_ops.split_train_test(assembled)
+    train, test = (assembled.join(split.filter(F.col("split") == name), "song_id") for name in ("train", "test"))
+    forest = model_ops.train_tier_model(train)
+    bundle = Bundle(stages.corpus.frequent, stages.corpus.pruned, topics, model_ops.fit_imputer(stages.base), forest, path)
+    bundle.save()
+    return bundle, train, test
 
 
 def train_and_evaluate_job(spark: SparkSession, root: str, bundle_path: str | None = None) -> tuple[DataFrame, Bundle]:
     """Build the training set, fit topics and the forest, evaluate on held-out songs, save the bundle."""
     stages = training_stages(spark, root)
-    lda_model, counts = fit_topic_model(stages.corpus)
-    doc_topics = topic_ops.infer_topics(lda_model, counts)
-    rows = materialise(training_rows(stages, doc_topics))
-    assembled = model_ops.assemble_features(rows)
-    split = model_ops.split_train_test(assembled)
-    train = assembled.join(split.filter(F.col("split") == "train"), "song_id")
-    test = assembled.join(split.filter(F.col("split") == "test"), "song_id")
-    forest = model_ops.train_tier_model(train)
-    metrics = model_ops.tier_metrics(model_ops.predict_tiers(forest, test))
-    bundle = Bundle(
-        stages.corpus.frequent,
-        stages.corpus.pruned,
-        lda_model,
-        model_ops.fit_imputer(stages.base),
-        forest,
-        bundle_path or work_path(spark, "model_bundle"),
-    )
-    bundle.save()
-    n_train, n_test = train.count(), test.count()
+    topics = fit_topic_model(stages.corpus)
+    rows = training_rows(stages, topic_ops.infer_topics(topics, counted_terms(stages.corpus.processed, stages.corpus.pruned)))
+    bundle, train, test = train_bundle(spark, stages, topics, rows, bundle_path or work_path(spark, "model_bundle"))
+    metrics = model_ops.tier_metrics(model_ops.predict_tiers(bundle.forest, test))
     report = spark.createDataFrame(
-        [(n_train, n_test, metrics["accuracy"], metrics["area_under_pr"], metrics["area_under_roc"])],
+        [(train.count(), test.count(), metrics["accuracy"], metrics["area_under_pr"], metrics["area_under_roc"])],
         "n_train bigint, n_test bigint, accuracy double, area_under_pr double, area_under_roc double",
     )
     return report, bundle
@@ -166,7 +184,7 @@ _BUNDLES: dict[str, str] = {}
 def trained_bundle(spark: SparkSession, root: str) -> Bundle:
     """The bundle trained on ``root`` in this session, training it on first use."""
     path = _BUNDLES.get(root)
-    if path is None or not exists(spark, f"{path}/forest"):
+    if path is None or not exists(spark, f"{path}/releases"):
         _, bundle = train_and_evaluate_job(spark, root)
         _BUNDLES[root] = bundle.path
         return bundle
@@ -178,8 +196,8 @@ def trained_bundle(spark: SparkSession, root: str) -> Bundle:
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     stages = training_stages(spark, root)
-    lda_model, counts = fit_topic_model(stages.corpus)
-    return training_rows(stages, topic_ops.infer_topics(lda_model, counts))
+    counts = counted_terms(stages.corpus.processed, stages.corpus.pruned)
+    return training_rows(stages, topic_ops.infer_topics(fit_topic_model(stages.corpus), counts))
 
 
 FUNNEL_STEPS = ["charted", "audio", "debut", "lyrics", "lyric_sentiment", "duration", "tweet_sentiment", "tier"]
@@ -275,28 +293,24 @@ def _top_terms(model, pruned: DataFrame) -> DataFrame:
 
 def fit_topics_counts(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
-    counts = topic_ops.count_vectors(c.processed, topic_ops.vocabulary(c.pruned))
-    return _top_terms(topic_ops.fit_topics(counts), c.pruned)
+    return _top_terms(topic_ops.fit_topics(counted_terms(c.processed, c.pruned), c.pruned.count()), c.pruned)
 
 
 def fit_topics_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Fit the feature topic model on TF-IDF weights and save it with the dictionary and frequent terms."""
     c = _corpus(spark, root)
-    model, _ = fit_topic_model(c)
     path = work_path(spark, "topic_bundle")
-    model.write().overwrite().save(f"{path}/topics")
+    fit_topic_model(c).save(spark, f"{path}/topics")
     c.pruned.write.mode("overwrite").parquet(f"{path}/dictionary")
     c.frequent.write.mode("overwrite").parquet(f"{path}/frequent_terms")
-    return _top_terms(LocalLDAModel.load(f"{path}/topics"), spark.read.parquet(f"{path}/dictionary"))
+    return _top_terms(TopicModel.load(spark, f"{path}/topics"), spark.read.parquet(f"{path}/dictionary"))
 
 
 def describe_topics(spark: SparkSession, root: str) -> DataFrame:
     bundle = trained_bundle(spark, root)
-    return topic_ops.describe_topics(bundle.lda, bundle.pruned, 10)
+    return topic_ops.describe_topics(bundle.topics, bundle.pruned, 10)
 
 
 def infer_topics(spark: SparkSession, root: str) -> DataFrame:
     bundle = trained_bundle(spark, root)
-    c = _corpus(spark, root)
-    counts = topic_ops.count_vectors(c.processed, topic_ops.vocabulary(bundle.pruned))
-    return topic_ops.infer_topics(bundle.lda, counts)
+    return topic_ops.infer_topics(bundle.topics, counted_terms(_corpus(spark, root).processed, bundle.pruned))
