@@ -94,9 +94,14 @@ CREDIT_SEPARATORS = [" Featuring ", " & ", " X ", ", ", " Duet With "]
 _CREDIT_SPLIT = "|".join(CREDIT_SEPARATORS)
 
 
+def credited_names(credit: Column) -> Column:
+    """Artists of a chart credit as they are written there."""
+    return F.split(credit, _CREDIT_SPLIT)
+
+
 def split_artists(credit: Column) -> Column:
     """Artists of a chart credit, each normalised like a title; empty parts are dropped."""
-    parts = F.transform(F.split(credit, _CREDIT_SPLIT), normalize_title)
+    parts = F.transform(credited_names(credit), normalize_title)
     return F.filter(parts, lambda a: a != "")
 
 

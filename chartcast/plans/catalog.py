@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartcast.operators import artists
 from chartcast.operators import catalog as ops
 from chartcast.operators import charts as chart_ops
 from chartcast.plans.charts import DEFAULT_AS_OF
@@ -98,6 +99,11 @@ def split_artists(spark: SparkSession, root: str) -> DataFrame:
     return ops.split_artist_credits(Tables(spark, root).chart_entries)
 
 
+def suggest_artist_spellings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return artists.suggest_artist_spellings(t.chart_entries, t.audio_features, t.lyrics, t.catalog_tracks)
+
+
 def search_queries(spark: SparkSession, root: str) -> DataFrame:
     return ops.search_queries(Tables(spark, root).chart_entries)
 

@@ -31,6 +31,7 @@ from chartcast.plans.text import (
     tweet_shares_of,
 )
 from chartcast.session import exists, materialise, work_path
+from chartcast.sources.schemas import AUDIO_COLUMNS
 from chartcast.sources.tables import Tables
 
 # Published versions of a bundle; the highest number is in use.
@@ -241,6 +242,36 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+# The model's inputs by the source of data that they come from.
+FEATURE_GROUPS = {
+    "chart": ["weeks_on_chart", "debut"],
+    "track": ["explicit", "duration_ms", "popularity"],
+    "audio": AUDIO_COLUMNS,
+    "lyric_sentiment": ["lyric_pos", "lyric_neu", "lyric_neg"],
+    "tweet_sentiment": ["tweet_pos", "tweet_neu", "tweet_neg"],
+    "topics": [f"topic_{t}" for t in range(topic_ops.N_TOPICS)],
+}
+
+
+def without_groups(assembled: DataFrame) -> DataFrame:
+    """Train and test the tier model with all features, then without each group; always on the same songs."""
+    rows = materialise(assembled.join(model_ops.split_train_test(assembled), "song_id"))
+    results = []
+    for left_out, names in {"none": [], **FEATURE_GROUPS}.items():
+        used = [k for k, name in enumerate(model_ops.FEATURE_COLUMNS) if name not in names]
+        narrowed = rows.withColumn("features", F.array(*[F.col("features")[k] for k in used]))
+        forest = model_ops.train_tier_model(narrowed.filter("split = 'train'"))
+        metrics = model_ops.tier_metrics(model_ops.predict_tiers(forest, narrowed.filter("split = 'test'")))
+        results.append((left_out, len(used), metrics["accuracy"], metrics["area_under_roc"]))
+    lost = [(*result, results[0][2] - result[2]) for result in results]
+    return assembled.sparkSession.createDataFrame(lost, "left_out string, n_features int, accuracy double, area_under_roc double, accuracy_lost double")
+
+
+def compare_feature_groups(spark: SparkSession, root: str) -> DataFrame:
+    """What each source of data adds to the tier model."""
+    return without_groups(model_ops.assemble_features(build_training_set(spark, root)))
+
+
 def _corpus(spark: SparkSession, root: str) -> CorpusStages:
     return training_stages(spark, root).corpus
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -35,6 +37,18 @@ def build_session(
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application, so that they need no installed copy."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    if spark.sparkContext.applicationId not in _SHIPPED and os.path.isdir(package):
+        parent, name = os.path.split(package)
+        spark.sparkContext.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp()}/{name}", "zip", parent, name))
+        _SHIPPED.add(spark.sparkContext.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 

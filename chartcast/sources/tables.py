@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartcast.session import ship_package
 from chartcast.sources.schemas import SCHEMAS
 
 # Keeps surrounding spaces, and tells missing cells from empty ones.
@@ -24,6 +25,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
