@@ -2,32 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartcast.session import work_path
+from chartcast.session import ship_package, work_path
 
 # White space between words: the ASCII space and the control characters from tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 SPACES = " \t\n\v\f\r"
 
 
-shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application, so that they need no installed copy."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    if spark.sparkContext.applicationId not in shipped and os.path.isdir(package):
-        parent, name = os.path.split(package)
-        spark.sparkContext.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp()}/{name}", "zip", parent, name))
-        shipped.add(spark.sparkContext.applicationId)
-
-
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     ship_package(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")

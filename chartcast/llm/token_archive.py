@@ -182,7 +182,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     words = code.words()
     fields = f"part int, before long, n_ids long, doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, n_tokens array<long>, checkpoints binary, packed binary"
     # The last key only keeps equal documents apart, so that many copies don't end in one task.
-    ordered = tokens.sort("doc_id", F.xxhash64("ids"), "ids", F.monotonically_increasing_id())
+    ordered = tokens.sort("doc_id", F.xxhash64("ids"), F.monotonically_increasing_id())
     ordered.mapInArrow(pack, fields).write.parquet(f"{path}/blocks")
 
 
