@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # --- white space ----------------------------------------------------------------------
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|(?<!\s)\s+$"
 
 
 def strip_ws(s: Column) -> Column:

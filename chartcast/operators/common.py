@@ -55,4 +55,4 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
 
 def lower_trim(c: Column) -> Column:
     """Lower-case (full Unicode) and strip surrounding white space: the loose match key."""
-    return F.regexp_replace(F.lower(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(F.lower(c), r"(?U)^\s+|(?<!\s)\s+$", "")

@@ -15,8 +15,10 @@ from chartcast.functions.text import (
     strip_accents,
     strip_featuring,
     strip_section_headers,
+    strip_ws,
 )
 from chartcast.functions.tiers import peak_tier, peak_tier_name
+from chartcast.operators.common import lower_trim
 
 
 def one(spark, expr, value, schema="s string"):
@@ -78,3 +80,11 @@ def test_lyrics_helpers(spark):
     assert one(spark, lyric_lines(F.col("s")), "a\r\nb\n\n  \rc\u2028d e") == ["a", "b", "  ", "c", "d e"]
     assert one(spark, count_occurrences(F.col("s"), " - "), " - - - ") == 2
     assert one(spark, count_occurrences(F.col("s"), " - "), None) == 0
+
+
+def test_stripping_long_runs_of_white_space_takes_no_longer_than_others(spark):
+    text = "a" + " " * 300_000 + "b\u00a0\t\n"  # made up for the test
+    row = spark.createDataFrame([(text, "\t \u2003")], "text string, blank string").select(
+        strip_ws(F.col("text")).alias("a"), lower_trim(F.col("text")).alias("b"), strip_ws(F.col("blank")).alias("c")
+    ).first()
+    assert row.a == row.b == text[:-3] and row.c == ""
