@@ -75,7 +75,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """A profile for each non-null ``lang`` with text, from ``TEXTS_PER_LANGUAGE`` of its different texts, chosen by hash."""
     texts = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
     first = top_n_per_group(texts.select("lang", "_hash").distinct(), ["lang"], [F.asc("_hash")], TEXTS_PER_LANGUAGE)
-    chosen = texts.join(first, ["lang", "_hash"], "left_semi").groupBy("lang", "_hash").agg(F.min("text").alias("text"))
+    # A fixed number of hashes for each language; broadcast, so that no text is shuffled to meet them.
+    chosen = texts.join(F.broadcast(first), ["lang", "_hash"], "left_semi").groupBy("lang", "_hash").agg(F.min("text").alias("text"))
 
     def ranked(texts: pd.DataFrame) -> pd.DataFrame:
         grams = profile(np.concatenate([gram_codes(text) for text in texts["text"]]))
