@@ -118,14 +118,18 @@ def lookback_windows(spark: SparkSession, root: str) -> DataFrame:
     return tweets.lookback_windows(song_features_base(spark, root))
 
 
+def scorable_posts_of(pairs: DataFrame, posts: DataFrame, subjects: DataFrame, samples: DataFrame) -> DataFrame:
+    """Songs' posts prepared for scoring: cleaned, English, with the song's title and performer removed."""
+    cleaned = tweets.clean_tweets(posts.join(pairs.select("tweet_id").distinct(), "tweet_id", "left_semi"))
+    gate = language.english_gate(cleaned, samples, ["tweet_id"], "clean").filter("english").select("tweet_id")
+    return tweets.subject_removed(pairs.join(gate, "tweet_id", "left_semi"), cleaned, subjects)
+
+
 def remaining_posts_of(songs: DataFrame, posts: DataFrame, samples: DataFrame, cap: int | None = 100) -> DataFrame:
-    """Posts left for scoring: matched, capped (unless ``cap`` is None), cleaned, English, subject removed."""
+    """Posts left for scoring: matched, capped (unless ``cap`` is None) and prepared."""
     found = tweets.tweets_for_songs(songs, posts)
     capped = materialise(found if cap is None else tweets.cap_tweets(found, cap))
-    cleaned = tweets.clean_tweets(posts.join(capped.select("tweet_id").distinct(), "tweet_id", "left_semi"))
-    gate = language.english_gate(cleaned, samples, ["tweet_id"], "clean").filter("english").select("tweet_id")
-    english = capped.join(gate, "tweet_id", "left_semi")
-    return tweets.subject_removed(english, cleaned, tweets.song_subjects(songs))
+    return scorable_posts_of(capped, posts, tweets.song_subjects(songs), samples)
 
 
 def tweet_shares_of(songs: DataFrame, remaining: DataFrame, lexicon: DataFrame) -> DataFrame:

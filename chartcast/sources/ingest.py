@@ -138,30 +138,45 @@ def latest_collection(tweets: DataFrame) -> DataFrame:
     )
 
 
+def touched_dates(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+    """Creation dates that a batch's posts have, or have in the table so far: a later collection may correct them.
+
+    Of the stored posts, only ids are read.
+    """
+    dates = batch.select(F.to_date("created_at").alias("created_date"))
+    if exists(spark, table_path):
+        stored = spark.read.schema(TWEET_TABLE_SCHEMA).parquet(table_path).select("tweet_id", "created_date")
+        dates = dates.unionByName(stored.join(batch.select("tweet_id").distinct(), "tweet_id", "left_semi").select("created_date"))
+    return dates.distinct()
+
+
 def upsert_tweets(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Merge a batch of collected posts into the tweet table keyed by tweet_id.
 
-    The table is partitioned by creation date. Only the dates present in the batch are
-    read back, merged (latest collection wins) and rewritten, so the job is an upsert
-    and replaying a batch changes nothing. The merged rows are checkpointed before the
-    partitions they were read from are replaced.
+    The table is partitioned by creation date. Only the dates that the batch touches are
+    merged (latest collection wins) and rewritten, so the job is an upsert and replaying a
+    batch changes nothing. A date that loses its last post keeps one row without an id, which
+    readers skip. The merged rows are checkpointed before the partitions they were read from
+    are replaced.
     """
-    incoming = latest_collection(batch.select(*TWEETS.fieldNames())).withColumn(
-        "created_date", F.to_date("created_at")
-    )
+    merged = latest_collection(batch.select(*TWEETS.fieldNames()))
     if exists(spark, table_path):
-        current = spark.read.schema(TWEET_TABLE_SCHEMA).parquet(table_path)
-        touched = incoming.select("created_date").distinct()
-        affected = current.join(touched, "created_date", "left_semi")
-        merged = latest_collection(affected.select(*incoming.columns).unionByName(incoming))
-        merged = materialise(merged)
+        touched = materialise(touched_dates(spark, batch, table_path))
+        affected = read_dated_posts(spark, table_path).join(touched, "created_date", "left_semi")
+        merged = latest_collection(affected.select(*merged.columns).unionByName(merged)).withColumn("created_date", F.to_date("created_at"))
+        merged = materialise(touched.join(merged, "created_date", "left"))
     else:
-        merged = incoming
+        merged = merged.withColumn("created_date", F.to_date("created_at"))
     replace_partitions(merged, "created_date", table_path)
 
 
+def read_dated_posts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored posts with their ``created_date``, by which the table is partitioned."""
+    return spark.read.schema(TWEET_TABLE_SCHEMA).parquet(table_path).filter("tweet_id is not null")
+
+
 def read_tweet_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(TWEET_TABLE_SCHEMA).parquet(table_path).select(*TWEETS.fieldNames())
+    return read_dated_posts(spark, table_path).select(*TWEETS.fieldNames())
 
 
 def ingest_tweets(spark: SparkSession, batch: DataFrame, table_path: str | None = None) -> DataFrame:

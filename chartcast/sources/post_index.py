@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcast.operators.tweets import LOOKBACK_DAYS, post_grams, tweets_for_songs
-from chartcast.sources.ingest import TWEET_TABLE_SCHEMA, replace_partitions, upsert_tweets
+from chartcast.sources.ingest import read_dated_posts, replace_partitions, upsert_tweets
 
 INDEX_SCHEMA = "gram string, tweet_id long, day date"
 
@@ -18,7 +18,8 @@ INDEX_SCHEMA = "gram string, tweet_id long, day date"
 def ingest_indexed_tweets(spark: SparkSession, batch: DataFrame, table_path: str, index_path: str) -> None:
     """Merge a batch of collected posts into the post table, then index the days that it touches anew.
 
-    A run that stops in between is mended by repeating it: both steps replace whole days.
+    A run that stops in between is mended by repeating it: both steps replace whole days. A post whose
+    date was corrected stays listed under the old day as well, which the search's own check rules out.
     """
     upsert_tweets(spark, batch, table_path)
     days = batch.select(F.to_date("created_at").alias("created_date")).distinct()
@@ -26,10 +27,6 @@ def ingest_indexed_tweets(spark: SparkSession, batch: DataFrame, table_path: str
     replace_partitions(post_grams(touched).select("gram", "tweet_id", "day"), "day", index_path)
 
 
-def read_dated_posts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(TWEET_TABLE_SCHEMA).parquet(table_path)
-
-
 def search_index(spark: SparkSession, songs: DataFrame, table_path: str, index_path: str, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The pairs of ``tweets_for_songs``, from the stored posts and their index; both are read for the songs' windows only."""
     span = songs.agg(F.date_sub(F.min("week"), days).alias("first"), F.max("week").alias("last")).first()
