@@ -4,8 +4,9 @@ Each document becomes a short vector of transformed text statistics. For every l
 source, the minimum-covariance-determinant method estimates the centre and the covariance of
 ordinary documents: from several starts, it refits both to the half of the documents that lie
 nearest until the determinant of the covariance stops falling, and keeps the smallest, so that
-junk cannot distort them unless it is the larger part. A document whose
-Mahalanobis distance from the centre is too large is rejected.
+junk cannot distort them unless it is the larger part. The estimates of a source are then
+drawn towards those of its whole language, the more the fewer documents it has. A document
+whose Mahalanobis distance from the centre is too large is rejected.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ CORE_FACTOR = 1.912
 STARTS = [0.25, 0.5, 0.75]
 # Refitting ends when the logarithm of the determinant falls by less.
 MIN_FALL = 0.001
-# Groups with fewer documents share the estimates of all small sources of their language.
-MIN_GROUP = 200
+# A source with this many documents and its language count alike in the source's estimates.
+LANGUAGE_WEIGHT = 200
 # A distance beyond this is an outlier: ordinary vectors of five values exceed it about once in 10^7.
 MAX_DISTANCE = 6.5
 # Smallest standard deviation assumed for each statistic, as most texts have no symbols or repeats at all.
@@ -124,11 +125,13 @@ def with_whitening(moments: DataFrame) -> DataFrame:
         inverse = {f"w{i}{j}": -dot(col("f", i, k) * col("w", k, j) for k in range(j, i)) / col("f", i, i) for j in range(i)}
         moments = moments.withColumns(inverse | {f"w{i}{i}": 1 / col("f", i, i)})
     log_determinant = 2 * sum((F.log(col("f", i, i)) for i in size), F.lit(0.0))
-    return moments.select("group", "start", log_determinant.alias("size"), "centre", F.array(*[col("w", i, j) for i, j in PAIRS]).alias("whitening"))
+    covariance = F.array(*[F.coalesce(col("c", i, j), F.lit(0.0)) for i, j in PAIRS])
+    whitening = F.array(*[col("w", i, j) for i, j in PAIRS])
+    return moments.select("group", "start", log_determinant.alias("size"), "centre", covariance.alias("covariance"), whitening.alias("whitening"))
 
 
 def fit(vectors: DataFrame) -> DataFrame:
-    """``centre`` and ``whitening`` for each ``group`` of ``vectors``, from the column ``x``."""
+    """``centre`` and ``covariance`` for each ``group`` of ``vectors``, from the column ``x``."""
     each = range(len(NAMES))
     flat = stored(vectors.select("group", *[F.col("x")[i].alias(f"x{i}") for i in each]), "vectors")
     x = F.array(*[f"x{i}" for i in each])
@@ -147,29 +150,32 @@ def fit(vectors: DataFrame) -> DataFrame:
         refitted = with_whitening(moments).join(falling.select("group", "start", "least"), ["group", "start"])
         fits.append(stored(refitted, "estimates"))
         falling = fits[-1].filter(F.col("size") < F.col("least") - MIN_FALL).select("group", "start", "centre", "whitening", F.col("size").alias("least"))
-    smallest = reduce(DataFrame.unionByName, fits).groupBy("group").agg(F.min(F.struct("size", "centre", "whitening")).alias("fit"))
-    return stored(smallest.select("group", "fit.centre", "fit.whitening"), "estimates")
+    smallest = reduce(DataFrame.unionByName, fits).groupBy("group").agg(F.min(F.struct("size", "centre", "covariance")).alias("fit"))
+    return stored(smallest.select("group", "fit.centre", "fit.covariance"), "estimates")
 
 
 def estimates(measured: DataFrame) -> DataFrame:
-    """Estimates for each group of documents, from their ``lang``, ``source`` and ``_stats``."""
+    """``centre`` and ``whitening`` for each source in each language, from the documents' ``lang``, ``source`` and ``_stats``."""
     vectors = measured.filter(~base_failed(F.col("_stats"))).select(
-        F.expr(SOURCE_GROUP).alias("own"), F.expr(LANGUAGE_GROUP).alias("rest"), vector(F.col("_stats")).alias("x")
+        F.expr(SOURCE_GROUP).alias("own"), F.expr(LANGUAGE_GROUP).alias("whole"), vector(F.col("_stats")).alias("x")
     )
-    large = stored(vectors.groupBy("own").count().filter(F.col("count") >= MIN_GROUP), "large-groups")
-    return fit(vectors.join(large, "own", "left").select(F.when(F.col("count").isNull(), F.col("rest")).otherwise(F.col("own")).alias("group"), "x"))
+    fits = fit(vectors.select(F.explode(F.array("own", "whole")).alias("group"), "x"))
+    named = lambda name: fits.select(F.col("group").alias(name), F.struct("centre", "covariance").alias(f"{name}_fit"))
+    sources = vectors.groupBy("own", "whole").count().join(named("own"), "own").join(named("whole"), "whole")
+    share = F.col("count") / (F.col("count") + LANGUAGE_WEIGHT)
+    blend = lambda field: F.zip_with(f"own_fit.{field}", f"whole_fit.{field}", lambda own, whole: share * own + (1 - share) * whole)
+    blended = sources.select(F.col("own").alias("group"), F.lit(0).alias("start"), blend("centre").alias("centre"), blend("covariance").alias("c"))
+    moments = blended.select("group", "start", "centre", *[F.col("c")[n].alias(f"c{i}{j}") for n, (i, j) in enumerate(PAIRS)])
+    return stored(with_whitening(moments).select("group", "centre", "whitening"), "blended-estimates")
 
 
 def with_verdict(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the boolean ``_kept`` to documents that have ``_stats``."""
-    fitted = F.struct("centre", "whitening")
-    own = groups.select(F.col("group").alias("_own"), fitted.alias("_own_fit"))
-    rest = groups.select(F.col("group").alias("_rest"), fitted.alias("_rest_fit"))
-    joined = docs.join(own, F.expr(SOURCE_GROUP) == F.col("_own"), "left").join(rest, F.expr(LANGUAGE_GROUP) == F.col("_rest"), "left")
-    estimate = F.coalesce("_own_fit", "_rest_fit")
-    distance = squared_distance(vector(F.col("_stats")), estimate["centre"], estimate["whitening"])
+    fitted = groups.select(F.col("group").alias("_group"), F.struct("centre", "whitening").alias("_fit"))
+    joined = docs.join(fitted, F.expr(SOURCE_GROUP) == F.col("_group"), "left")
+    distance = squared_distance(vector(F.col("_stats")), F.col("_fit.centre"), F.col("_fit.whitening"))
     kept = ~base_failed(F.col("_stats")) & (distance <= MAX_DISTANCE**2)
-    return joined.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_own", "_own_fit", "_rest", "_rest_fit")
+    return joined.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_group", "_fit")
 
 
 def judge(docs: DataFrame) -> DataFrame:

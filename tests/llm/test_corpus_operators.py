@@ -83,6 +83,22 @@ def test_quality_rejects_junk_that_makes_up_much_of_a_source(spark):
     assert {r.doc_id for r in judged.filter("_kept").collect()} == set(range(200, 500))
 
 
+def test_quality_estimates_do_not_jump_as_a_source_grows(spark):
+    """In two languages alike, the source "own" has one document fewer and one more than the weight of its language."""
+    rng = random.Random(8)
+
+    def text(longest):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, longest))) for _ in range(80))
+
+    own, others = [text(9) for _ in range(quality.LANGUAGE_WEIGHT + 1)], [text(15) for _ in range(300)]
+    rows = [(lang, source, t) for lang, texts in (("a", own[:-2]), ("b", own)) for source, texts in (("own", texts), ("other", others)) for t in texts]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string")
+    found = {r.group: r for r in quality.estimates(docs.select("lang", "source", quality.text_statistics(F.col("text")).alias("_stats"))).collect()}
+    assert len(found) == 4
+    less, more, other = (found[f"language {name}"].centre[0] for name in ("a source own", "b source own", "a source other"))
+    assert abs(less - more) < 0.2 and other - more > 2
+
+
 def test_windows_keep_the_budget_and_learn_each_answer_once(spark):
     turns = [(1, 0, "system", "Be <kind> \\ brief")]
     for k in range(1, 41):
