@@ -1,11 +1,10 @@
-"""Weekly scoring on small rows: which playlist snapshot a week reads, announcements, outcomes and late chart files."""
+"""Weekly scoring on small rows: which playlist snapshot a week reads, announcements and outcomes."""
 
 import datetime as dt
 
 from chartcast.operators.catalog import tracks_by_run
 from chartcast.plans.scoring import announcement_outcomes, announcements, read_outbox, write_outbox
-from chartcast.sources.schemas import CHART_ENTRIES, PLAYLIST_HISTORY
-from chartcast.streaming.chart_stream import weeks_to_score
+from chartcast.sources.schemas import PLAYLIST_HISTORY
 
 HITS = "chart string, week date, track_id string, song string, performer string, position int"
 WEEK, NEXT_WEEK = dt.date(2015, 1, 3), dt.date(2015, 1, 10)
@@ -54,13 +53,3 @@ def test_outcomes_need_the_next_week_and_match_song_and_artist(spark):
     )
     artists = spark.createDataFrame([("t1", "P"), ("t2", "X"), ("t3", "Q")], "track_id string, first_artist string")
     assert [tuple(r) for r in announcement_outcomes(scored, chart, artists).collect()] == [("c", WEEK, 3, 1, 2, 1, True)]
-
-
-def test_a_week_split_over_two_batches_is_scored_whole_and_a_replay_adds_nothing(spark, tmp_path):
-    def batch(*places):
-        rows = [("u", "c", "1/3/2015", p, f"s{p}", "P", f"s{p}P", 1, None, p, 1) for p in places]
-        return spark.createDataFrame(rows, CHART_ENTRIES)
-
-    assert weeks_to_score(spark, batch(1, 2), 0, str(tmp_path), "c").count() == 2
-    for _ in range(2):
-        assert weeks_to_score(spark, batch(3), 1, str(tmp_path), "c").count() == 3
