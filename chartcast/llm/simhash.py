@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcast.llm.components import smallest_reachable
@@ -117,33 +117,42 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return keyed.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInPandas(links, "a long, b long")
 
 
+def print_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """The group of every different ``print``: its ``root``, a fingerprint, and its ``component_id``, the smallest ``doc_id`` in it.
+
+    ``root`` names the group also where ids are repeated or null.
+    """
+    known = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = smallest_reachable(near_links(known.select("print"), max_bits))
+    linked = known.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return linked.join(named, "root").select("print", "root", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's ``print`` and ``component_id``, the smallest doc_id that links of near fingerprints reach.
 
-    ``root`` is the fingerprint that names the group, also where ids are repeated or null.
     Documents with a null id take part; they never name a component unless it holds no other id.
     Repeated rows stay. An empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
-    known = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = smallest_reachable(near_links(known.select("print"), max_bits))
-    linked = known.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(named, "root").select("print", "root", "component_id"), "print")
+    return prints.join(print_groups(prints, max_bits), "print")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id.
 
-    A document with a null id stays only if its group holds no id.
+    A document with a null id stays only if its group holds no id. Of rows with the same id and
+    fingerprint one stays. The documents are written once with a number for each row; the choice
+    is made among numbers and fingerprints, without the texts.
     """
-    order = F.struct(F.isnull("doc_id"), "doc_id", "print")
-    groups = near_duplicate_groups(docs, shingle_words, max_bits).groupBy("root").agg(F.min(order).alias("_least"))
-    first = groups.select(F.col("_least.doc_id").alias("_id"), F.col("_least.print").alias("_first"))
-    printed = docs.withColumn("_print", fingerprint(F.col("text"), shingle_words))
-    chosen = printed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_first")), "left_semi")
-    copies = Window.partitionBy("doc_id", "_print").orderBy("text")
-    return chosen.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").select(docs.columns)
+    numbered = docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprint(F.col("text"), shingle_words).alias("_print"))
+    numbered = stored(numbered, "fingerprinted-documents")
+    prints = numbered.select("doc_id", F.col("_print").alias("print"), "_row")
+    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "print", "_row")
+    firsts = prints.groupBy("print").agg(F.min(order).alias("first")).join(print_groups(prints, max_bits), "print")
+    kept = stored(firsts.groupBy("root").agg(F.min("first").alias("first")).select("first._row"), "kept-rows")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
