@@ -19,7 +19,7 @@ from chartcast.functions.text import (
     strip_featuring,
     substrings_of_length,
 )
-from chartcast.operators.common import first_per_group
+from chartcast.operators.common import dense_index, first_per_group
 from chartcast.sources.schemas import AUDIO_COLUMNS
 
 
@@ -100,26 +100,22 @@ def playlist_tracks(playlists: DataFrame) -> DataFrame:
 
 
 def playlist_order(spark: SparkSession, playlists: DataFrame, playlist_ids: list[str] | None) -> DataFrame:
-    """``(playlist_id, list_no)``: the given ids in order, or every playlist by id.
-
-    The list names a handful of playlists, so ranking them in one window is bounded.
-    """
+    """``(playlist_id, list_no)``: the given ids in order, or every playlist by id."""
     if playlist_ids is not None:
         return spark.createDataFrame(
             [(pid, i) for i, pid in enumerate(playlist_ids)], "playlist_id string, list_no int"
         )
-    ids = playlists.select("playlist_id").distinct()
-    return ids.select("playlist_id", (F.row_number().over(Window.orderBy("playlist_id")) - 1).cast("int").alias("list_no"))
+    ids = dense_index(playlists.select("playlist_id").distinct(), [F.asc("playlist_id")], "list_no")
+    return ids.select("playlist_id", F.col("list_no").cast("int").alias("list_no"))
 
 
 def union_playlist_tracks(playlists: DataFrame, order: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Distinct candidate track ids of the listed playlists' latest snapshots, first-seen order.
 
-    ``seen_order`` ranks the candidates; the candidate set is bounded by the listed
-    playlists' lengths, so one ordering window suffices.
+    ``seen_order`` ranks the candidates over all playlists, from 0.
     """
     current = first_per_group(
-        playlists.filter(F.col("fetched_at") <= F.lit(as_of)).join(F.broadcast(order), "playlist_id"),
+        playlists.filter(F.col("fetched_at") <= F.lit(as_of)).join(order, "playlist_id"),
         ["playlist_id"],
         [F.desc("fetched_at")],
     ).select("playlist_id", "fetched_at", "items", "list_no")
@@ -129,12 +125,8 @@ def union_playlist_tracks(playlists: DataFrame, order: DataFrame, as_of: dt.date
     first_seen = items.groupBy(F.col("item.track.id").alias("track_id")).agg(
         F.min(F.struct("list_no", F.col("pos").cast("int").alias("pos"))).alias("s")
     )
-    return first_seen.select(
-        "track_id",
-        F.col("s.list_no").alias("list_no"),
-        F.col("s.pos").alias("pos"),
-        (F.row_number().over(Window.orderBy("s.list_no", "s.pos")) - 1).cast("int").alias("seen_order"),
-    )
+    ranked = dense_index(first_seen.select("track_id", "s.list_no", "s.pos"), [F.asc("list_no"), F.asc("pos")], "seen_order")
+    return ranked.select("track_id", "list_no", "pos", F.col("seen_order").cast("int").alias("seen_order"))
 
 
 def followed_by_chart(playlists: DataFrame, chart: str) -> DataFrame:

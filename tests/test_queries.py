@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from chartcast.operators import catalog as catalog_ops
 from chartcast.operators import charts as chart_ops
 from chartcast.operators import lyrics as lyric_ops
+from chartcast.operators import tweets as tweet_ops
 from chartcast.plans import catalog, charts, lyrics, text
 from chartcast.sources import ingest
 from chartcast.testing import assert_matches_sql, duckdb_frame
@@ -23,6 +24,8 @@ CASES = [
     (charts.tier_debut_summary, chart_ops.TIER_DEBUT_SUMMARY_SQL),
     (charts.tier_distribution, chart_ops.TIER_DISTRIBUTION_SQL),
     (charts.renumber_songs, chart_ops.RENUMBER_SONGS_SQL),
+    (charts.join_chart_audio, chart_ops.JOIN_CHART_AUDIO_SQL),
+    (charts.slice_songs, chart_ops.SLICE_SONGS_SQL),
     (charts.chart_snapshot, chart_ops.chart_snapshot_sql(AS_OF)),
     (charts.rising_at_peak, chart_ops.rising_at_peak_sql(AS_OF)),
     (catalog.flatten_catalog_tracks, catalog_ops.FLATTEN_CATALOG_TRACKS_SQL),
@@ -30,9 +33,19 @@ CASES = [
     (catalog.union_playlist_tracks, catalog_ops.union_playlist_tracks_sql(AS_OF_TS)),
     (catalog.match_tracks_to_chart, catalog_ops.match_tracks_to_chart_sql(AS_OF_TS, chart_ops.chart_snapshot_sql(AS_OF))),
     (catalog.resolve_chart_tracks, catalog_ops.resolve_chart_tracks_sql(chart_ops.chart_snapshot_sql(AS_OF))),
+    (catalog.playlist_tracks, catalog_ops.PLAYLIST_TRACKS_SQL),
+    (catalog.attach_audio, catalog_ops.attach_audio_sql(AS_OF_TS)),
+    (catalog.weekly_candidates, catalog_ops.weekly_candidates_sql(AS_OF_TS, AS_OF, chart_ops.chart_snapshot_sql(AS_OF))),
+    (catalog.song_ids, catalog_ops.SONG_IDS_SQL),
+    (catalog.search_queries, catalog_ops.SEARCH_QUERIES_SQL),
+    (catalog.impute_musical_key, catalog_ops.IMPUTE_MUSICAL_KEY_SQL),
     (catalog.normalize_titles, catalog_ops.NORMALIZE_TITLES_SQL),
     (lyrics.apply_lyric_corrections, lyric_ops.APPLY_LYRIC_CORRECTIONS_SQL),
+    (lyrics.attach_lyrics, lyric_ops.ATTACH_LYRICS_SQL),
+    (lyrics.drop_incomplete_songs, lyric_ops.DROP_INCOMPLETE_SONGS_SQL),
     (lyrics.lyric_lines, lyric_ops.LYRIC_LINES_SQL),
+    (text.lookback_windows, tweet_ops.LOOKBACK_WINDOWS_SQL),
+    (text.cap_tweets, tweet_ops.CAP_TWEETS_SQL),
     (lyrics.ingest_chart_entries, ingest.INGEST_CHART_ENTRIES_SQL),
 ]
 
