@@ -62,6 +62,12 @@ def test_songs_sharing_an_id_are_each_searched_for(spark):
     assert sorted(r.tweet_id for r in tweets.tweets_for_songs(songs, posts).collect()) == [1, 2]
 
 
+def test_a_very_long_text_is_identified(spark):
+    profiles = language.fit_char_profiles(spark.createDataFrame(SAMPLES, "lang string, text string"))
+    texts = spark.createDataFrame([(1, "the dog " * 100_000), (2, "die katze"), (2, None)], "id int, text string")
+    assert sorted((r.id, r.lang) for r in language.detect_language(texts, profiles, ["id"]).collect()) == [(1, "en"), (2, "de")]
+
+
 def test_week_text_with_a_line_end_or_year_zero_is_junk(spark):
     weeks = spark.createDataFrame([("1/3/2015\n",), ("1/1/0000",), ("1/3/15",)], "w string")
     assert [str(r[0]) for r in weeks.select(parse_week(F.col("w"))).collect()] == ["None", "None", "2015-01-03"]
