@@ -1,7 +1,7 @@
-"""A stored index of posts by day and text fragment, kept up to date as posts are collected.
+"""A stored index of posts by day and word, kept up to date as posts are collected.
 
 The index lets the search for a chart week's songs read the fourteen days before that week,
-instead of listing the fragments of all posts again.
+instead of listing the words of all posts again.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartcast.operators.tweets import LOOKBACK_DAYS, post_grams, tweets_for_songs
+from chartcast.operators.tweets import LOOKBACK_DAYS, post_words, tweets_for_songs
 from chartcast.sources.ingest import read_dated_posts, replace_partitions, upsert_tweets
 
-INDEX_SCHEMA = "gram string, tweet_id long, day date"
+INDEX_SCHEMA = "word string, tweet_id long, day date"
 
 
 def ingest_indexed_tweets(spark: SparkSession, batch: DataFrame, table_path: str, index_path: str) -> None:
@@ -24,7 +24,7 @@ def ingest_indexed_tweets(spark: SparkSession, batch: DataFrame, table_path: str
     upsert_tweets(spark, batch, table_path)
     days = batch.select(F.to_date("created_at").alias("created_date")).distinct()
     touched = read_dated_posts(spark, table_path).join(days, "created_date", "left_semi")
-    replace_partitions(post_grams(touched).select("gram", "tweet_id", "day"), "day", index_path)
+    replace_partitions(post_words(touched).select("word", "tweet_id", "day"), "day", index_path)
 
 
 def search_index(spark: SparkSession, songs: DataFrame, table_path: str, index_path: str, days: int = LOOKBACK_DAYS) -> DataFrame:

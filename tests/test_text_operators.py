@@ -62,6 +62,13 @@ def test_songs_sharing_an_id_are_each_searched_for(spark):
     assert sorted(r.tweet_id for r in tweets.tweets_for_songs(songs, posts).collect()) == [1, 2]
 
 
+def test_tokens_are_found_anywhere_in_words(spark):
+    words = ["ab", "bluesky", "#Bluesky".lower(), "É".lower(), "aaaa", "https://x.example/sky", "a" * 100_000 + "sky"]
+    tokens = ["a", "b", "ab", "aaa", "aaaaa", "sky", "esky", "bluesky", "blueskyy", "é", "example/"]
+    found = tweets.tokens_in_words(spark.createDataFrame([(w,) for w in words], "word string"), spark.createDataFrame([(t,) for t in tokens], "token string"))
+    assert sorted((r.word, r.token) for r in found.collect()) == sorted((w, t) for w in words for t in tokens if t in w)
+
+
 def test_a_very_long_text_is_identified(spark):
     profiles = language.fit_char_profiles(spark.createDataFrame(SAMPLES, "lang string, text string"))
     texts = spark.createDataFrame([(1, "the dog " * 100_000), (2, "die katze"), (2, None)], "id int, text string")
