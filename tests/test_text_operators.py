@@ -62,6 +62,14 @@ def test_songs_sharing_an_id_are_each_searched_for(spark):
     assert sorted(r.tweet_id for r in tweets.tweets_for_songs(songs, posts).collect()) == [1, 2]
 
 
+def test_posts_are_listed_only_under_keys_searched_for_near_their_day(spark):
+    listed = spark.sql("select * from values (1L, date'2020-01-10', 'marimo', 5L), (2L, date'2015-01-10', 'marimo', 1L) as t(tweet_id, day, word, period)")
+    held = spark.createDataFrame([("marimo", "mari"), ("marimo", "rimo"), ("other", "oth")], "word string, token string")
+    windows = spark.createDataFrame([("mari", 5), ("mari", 6), ("mari", 5), ("rimo", 1)], "token string, period long")
+    found = tweets.posts_by_key(listed, held, windows)
+    assert sorted((r.tweet_id, r.token) for r in found.collect()) == [(1, "mari"), (2, "rimo")]
+
+
 def test_tokens_are_found_anywhere_in_words(spark):
     words = ["ab", "bluesky", "#Bluesky".lower(), "É".lower(), "aaaa", "https://x.example/sky", "a" * 100_000 + "sky"]
     tokens = ["a", "b", "ab", "aaa", "aaaaa", "sky", "esky", "bluesky", "blueskyy", "é", "example/"]
