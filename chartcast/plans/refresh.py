@@ -11,7 +11,7 @@ from chartcast.functions.dates import STUDY_END, STUDY_START
 from chartcast.operators.charts import SONG_KEY, filter_chart_weeks, song_features_base, with_week
 from chartcast.operators.common import first_per_group
 from chartcast.plans.text import posts_of, remaining_posts_of, tweet_shares_of
-from chartcast.session import exists, materialise, work_path
+from chartcast.session import exists, materialise, stored, work_path
 from chartcast.sources.tables import Tables
 
 
@@ -22,7 +22,7 @@ def training_songs(spark: SparkSession, root: str, chart: DataFrame) -> DataFram
     so the rows of some songs can be computed without the others.
     """
     t = Tables(spark, root)
-    base = materialise(song_features_base(chart, t.audio_features))
+    base = stored(song_features_base(chart, t.audio_features))
     remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
     return base.join(tweet_shares_of(base, remaining, t.sentiment_lexicon), "song_id")
 

@@ -1,8 +1,8 @@
 """Build the training set, fit the topic model and the forest, and save them as one bundle.
 
 Stages that several later steps reuse (the scored songs, the processed corpus) are
-checkpointed to the shared checkpoint folder: this cuts long lineages and lets a job
-that loses executors resume from the last materialised stage.
+stored as compressed tables in the shared checkpoint folder: this cuts long lineages and
+lets a job that loses executors resume from the last stored stage.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from chartcast.plans.text import (
     topic_corpus_of,
     tweet_shares_of,
 )
-from chartcast.session import exists, materialise, work_path
+from chartcast.session import exists, materialise, stored, work_path
 from chartcast.sources.schemas import AUDIO_COLUMNS
 from chartcast.sources.tables import Tables
 
@@ -62,12 +62,12 @@ class TrainingStages:
 
 
 def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) -> CorpusStages:
-    tokens = materialise(corpus_ops.tokenize_documents(corpus, stopwords))
+    tokens = stored(corpus_ops.tokenize_documents(corpus, stopwords))
     vocabulary = corpus_ops.normalize_vocabulary(tokens, rules)
     terms = corpus_ops.with_terms(tokens, vocabulary)
     frequent = corpus_ops.frequent_terms(terms)
     kept_terms = corpus_ops.remove_frequent_terms(terms, frequent)
-    processed = materialise(corpus_ops.preprocess(corpus, kept_terms))
+    processed = stored(corpus_ops.preprocess(corpus, kept_terms))
     dictionary = corpus_ops.build_dictionary(processed)
     n_docs = processed.count()
     pruned = corpus_ops.prune_dictionary(dictionary, n_docs)
@@ -76,12 +76,12 @@ def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) ->
 
 def training_stages(spark: SparkSession, root: str) -> TrainingStages:
     t = Tables(spark, root)
-    base = materialise(song_features_base(spark, root))
-    lyrics_by_song = materialise(song_lyrics(spark, root))
+    base = stored(song_features_base(spark, root))
+    lyrics_by_song = stored(song_lyrics(spark, root))
     lyric_shares = lyric_shares_of(lyrics_by_song, t.sentiment_lexicon, t.language_samples)
     remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
     tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
-    kept = materialise(scored_songs_of(base, lyric_shares, tweet_shares))
+    kept = stored(scored_songs_of(base, lyric_shares, tweet_shares))
     corpus = topic_corpus_of(kept, base, lyrics_by_song)
     return TrainingStages(base, lyric_shares, tweet_shares, kept, corpus_stages(corpus, t.stopwords, t.word_rules))
 
@@ -207,8 +207,8 @@ FUNNEL_STEPS = ["charted", "audio", "debut", "lyrics", "lyric_sentiment", "durat
 def training_set_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many songs each step on the way to the training set keeps and loses."""
     t = Tables(spark, root)
-    base = materialise(song_features_base(spark, root))
-    texts = materialise(song_lyrics(spark, root).filter("lyrics is not null"))
+    base = stored(song_features_base(spark, root))
+    texts = stored(song_lyrics(spark, root).filter("lyrics is not null"))
     lyric_shares = lyric_shares_of(texts, t.sentiment_lexicon, t.language_samples)
     remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
     tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
