@@ -21,14 +21,15 @@ from chartcast.operators import corpus as corpus_ops
 from chartcast.operators import lyrics as lyric_ops
 from chartcast.operators import model as model_ops
 from chartcast.operators import topics as topic_ops
+from chartcast.operators.common import first_per_group
 from chartcast.plans.catalog import AS_OF_TIME
 from chartcast.plans.text import lyric_shares_of, posts_of, remaining_posts_of, tweet_shares_of
 from chartcast.plans.training import Bundle, counted_terms
-from chartcast.session import stored
+from chartcast.session import exists, stored
 from chartcast.sources.tables import Tables
 
 RUN = ["chart", "week"]
-OUTBOX_SCHEMA = "message string, chart string, week date"
+OUTBOX_SCHEMA = "chart string, week date, message string, edition long"
 HISTORY_COLUMNS = ["chart", "week", "track_id", "song", "performer", "peak", "debut", "popularity", "prediction", "position"]
 
 
@@ -138,12 +139,20 @@ def announcements(runs: DataFrame, scored: DataFrame, header: str = model_ops.DE
 
 
 def write_outbox(messages: DataFrame, outbox_path: str) -> None:
-    """Replace the announcements of the charts and weeks in ``messages``; all others stay."""
-    messages.repartition(*RUN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN).parquet(outbox_path)
+    """Announce ``messages``; each takes the place of an earlier one of its chart and week.
+
+    A write adds rows under the next edition number and touches no stored file, so a stop halfway
+    leaves the outbox as it was, and a long history takes no more files than a single week.
+    """
+    spark = messages.sparkSession
+    latest = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).agg(F.max("edition")).first()[0] if exists(spark, outbox_path) else None
+    messages.select(*RUN, "message").withColumn("edition", F.lit((latest or 0) + 1).cast("long")).write.mode("append").parquet(outbox_path)
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).select(*RUN, "message")
+    """The announcement in force for each chart and week."""
+    rows = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path)
+    return first_per_group(rows, RUN, [F.desc("edition"), F.asc("message")]).select(*RUN, "message")
 
 
 def predict_weekly_hits(

@@ -43,6 +43,12 @@ def test_a_rerun_replaces_only_its_own_announcement(spark, tmp_path):
     }
 
 
+def test_a_long_history_takes_few_files(spark, tmp_path):
+    weeks = spark.range(300).selectExpr("concat('c', id % 3) AS chart", "date_add(DATE'2015-01-03', int(7 * id)) AS week", "string(id) AS message")
+    write_outbox(weeks, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 8 and read_outbox(spark, str(tmp_path)).count() == 300
+
+
 def test_outcomes_need_the_next_week_and_match_song_and_artist(spark):
     scored = spark.createDataFrame(
         [("c", WEEK, "t1", "A", "P", 1), ("c", WEEK, "t2", "A", "X", 2), ("c", WEEK, "t3", "B", "Q", None), ("c", NEXT_WEEK, "t1", "A", "P", 1)], HITS
