@@ -139,20 +139,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     return prints.join(print_groups(prints, max_bits), "print")
 
 
+def row_bits(rows: DataFrame) -> DataFrame:
+    """The numbers ``_row`` as bits: ``bits`` for each ``block`` of 32,768 numbers that has any."""
+    placed = rows.select(F.bitmap_bucket_number("_row").alias("block"), F.bitmap_bit_position("_row").alias("place"))
+    return placed.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("place").alias("bits"))
+
+
+def holds_row(row: Column) -> Column:
+    """Whether the columns ``block`` and ``bits`` of :func:`row_bits` hold the number ``row``."""
+    place = F.bitmap_bit_position(row).cast("int")
+    byte = F.conv(F.hex(F.substr("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (F.bitmap_bucket_number(row) == F.col("block")) & (F.getbit(byte, place % 8) == 1)
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id.
 
     A document with a null id stays only if its group holds no id. Of rows with the same id and
     fingerprint one stays. The documents are written once with a number for each row; the choice
-    is made among numbers and fingerprints, without the texts.
+    is made among numbers and fingerprints, without the texts. What it keeps is one bit for each
+    row, so that Spark can send it to the texts instead of moving them.
     """
     numbered = docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprint(F.col("text"), shingle_words).alias("_print"))
     numbered = stored(numbered, "fingerprinted-documents")
     prints = numbered.select("doc_id", F.col("_print").alias("print"), "_row")
     order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "print", "_row")
     firsts = prints.groupBy("print").agg(F.min(order).alias("first")).join(print_groups(prints, max_bits), "print")
-    kept = stored(firsts.groupBy("root").agg(F.min("first").alias("first")).select("first._row"), "kept-rows")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = row_bits(firsts.groupBy("root").agg(F.min("first").alias("first")).select("first._row"))
+    return numbered.join(stored(kept, "kept-rows"), holds_row(F.col("_row")), "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

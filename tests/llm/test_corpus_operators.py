@@ -64,6 +64,14 @@ def test_groups_stay_apart_where_ids_are_repeated_or_null(spark):
     assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "c"), (1, "a"), (1, "b")]
 
 
+def test_rows_are_found_again_from_one_bit_each(spark):
+    rows = spark.range(0, 200_000, 1, 3).select(F.monotonically_increasing_id().alias("_row"))
+    chosen = rows.filter("_row % 7 in (0, 3)")
+    bits = simhash.row_bits(chosen)
+    found = rows.join(bits, simhash.holds_row(F.col("_row")), "left_semi")
+    assert bits.count() <= 12 and found.count() == chosen.count() and found.exceptAll(chosen).isEmpty()
+
+
 def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(500)]
