@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from chartcast.functions.dates import parse_week
 from chartcast.operators import charts, corpus, language, sentiment, tweets
+from chartcast.plans.text import collected_once
 from chartcast.sources.tables import read_csv_table, write_csv_table
 
 LEXICON = [("good", "word", 2000), ("bad", "word", -1500), ("very", "booster", 293), ("not", "negator", None)]
@@ -70,6 +71,14 @@ def test_posts_are_listed_only_under_keys_searched_for_near_their_day(spark):
     assert sorted((r.tweet_id, r.token) for r in found.collect()) == [(1, "mari"), (2, "rimo")]
 
 
+def test_posts_are_chosen_among_their_collections_also_without_an_id(spark):
+    posts = [(1, 5, "old"), (1, 6, "new"), (2, 5, "once"), (None, 5, "a"), (None, 5, "b"), (3, None, "x"), (3, None, "x")]
+    rows = ", ".join(f"({i or 'null'}, {at or 'null'}, '{text}')" for i, at, text in posts)
+    collected = spark.sql(f"select *, 0 as favorites, 0 as retweets, 'u' as username, 'p' as permalink from values {rows} as t(tweet_id, collected_at, text)")
+    found = collected_once(collected)
+    assert sorted(r.text for r in found.collect()) == ["b", "new", "once", "x"] and found.columns == collected.columns
+
+
 def test_tokens_are_found_anywhere_in_words(spark):
     words = ["ab", "bluesky", "#Bluesky".lower(), "É".lower(), "aaaa", "https://x.example/sky", "a" * 100_000 + "sky"]
     tokens = ["a", "b", "ab", "aaa", "aaaaa", "sky", "esky", "bluesky", "blueskyy", "é", "example/"]
