@@ -114,7 +114,9 @@ def fit_topics(docs: DataFrame, n_terms: int, k: int = N_TOPICS, passes: int = P
     """
     spark, path = docs.sparkSession, work_path(docs.sparkSession, "topic_batches")
     batch = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BATCHES)).cast("int")
-    docs.withColumn("batch", batch).hint("rebalance", "batch").write.partitionBy("batch").parquet(path)
+    # A file is read by one task, so each batch gets one for every core.
+    dealt = docs.withColumn("batch", batch).repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    dealt.write.partitionBy("batch").parquet(path)
     dealt = spark.read.schema("doc_id string, terms array<int>, weights array<double>, batch int").parquet(path)
     n_docs, prior, read = dealt.count(), 1 / k, 0
     model = TopicModel(np.random.default_rng(seed).gamma(100.0, 0.01, (k, n_terms)))

@@ -82,3 +82,15 @@ def test_a_stopped_save_leaves_the_old_bundle_in_use(spark, monkeypatch):
     assert sorted(model_ops.predict_tiers(loaded.forest, rows).collect()) == sorted(expected)
     second.save()
     assert training.Bundle.load(spark, path).frequent.first().n == 2
+
+
+def test_every_batch_is_read_by_several_tasks(spark, monkeypatch):
+    tasks, explained = [], topics.explained
+
+    def noted(docs, *args):
+        tasks.append(docs.rdd.getNumPartitions())
+        return explained(docs, *args)
+
+    monkeypatch.setattr(topics, "explained", noted)
+    docs = spark.range(400).selectExpr("string(id) AS doc_id", "array(int(id % 5)) AS terms", "array(1D) AS weights")
+    assert topics.fit_topics(docs, 5, k=2, passes=1).documents_read == 400 and min(tasks) > 1
