@@ -1,5 +1,7 @@
 """Worked cases for the text operators. All texts are made up for the tests."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from chartcast.functions.dates import parse_week
@@ -107,3 +109,21 @@ def test_csv_keeps_spaces_and_tells_empty_from_missing(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, text string")
     write_csv_table(df, f"{tmp_path}/t")
     assert sorted(map(tuple, read_csv_table(spark, f"{tmp_path}/t", df.schema).collect())) == rows
+
+
+def test_posts_of_busy_weeks_are_compared_in_parts_with_every_song(spark, monkeypatch):
+    monkeypatch.setattr(tweets, "POSTS_AT_ONCE", 2)
+    week, day = dt.date(2019, 5, 18), dt.datetime(2019, 5, 10)
+    names = [("1", "Blue Sky", "Ann"), ("2", "Go", "É"), ("3", "Sky", "X Ann"), ("4", "Sky", "Ann"), ("5", "Ghost", "Nobody")]
+    # Posts made up for the test: tokens within words, in capitals, after odd spaces and in the weeks around the window.
+    texts = ["BLUESKY ann", "sky ann", "ergo É", "xann sky", "go e", "", "sky", "ann  sky\tblue", "ghost of nobod"]
+    posts = [(100 * k + days, day + dt.timedelta(days), text) for k, text in enumerate(texts) for days in (-7, -6, 0, 7, 8)]
+    found = tweets.tweets_for_songs(
+        spark.createDataFrame([(*name, week) for name in names], "song_id string, song string, performer string, week date"),
+        spark.createDataFrame(posts, "tweet_id long, created_at timestamp_ntz, text string"),
+    )
+    expected = {
+        (song_id, k) for song_id, song, performer in names for k, at, text in posts
+        if dt.date(2019, 5, 4) <= at.date() < week and all(token in text.lower() for token in f"{song} {performer}".lower().split())
+    }
+    assert sorted((r.song_id, r.tweet_id) for r in found.collect()) == sorted(expected)
