@@ -63,24 +63,36 @@ class TrainingStages:
 
 def corpus_stages(corpus: DataFrame, stopwords: DataFrame, rules: DataFrame) -> CorpusStages:
     tokens = stored(corpus_ops.tokenize_documents(corpus, stopwords))
-    vocabulary = corpus_ops.normalize_vocabulary(tokens, rules)
+    # Stored word lists have a known size, so that small ones are sent to the tokens and not the other way round.
+    vocabulary = stored(corpus_ops.normalize_vocabulary(tokens, rules))
     terms = corpus_ops.with_terms(tokens, vocabulary)
-    frequent = corpus_ops.frequent_terms(terms)
+    frequent = stored(corpus_ops.frequent_terms(terms))
     kept_terms = corpus_ops.remove_frequent_terms(terms, frequent)
     processed = stored(corpus_ops.preprocess(corpus, kept_terms))
     dictionary = corpus_ops.build_dictionary(processed)
     n_docs = processed.count()
-    pruned = corpus_ops.prune_dictionary(dictionary, n_docs)
+    pruned = stored(corpus_ops.prune_dictionary(dictionary, n_docs))
     return CorpusStages(corpus, tokens, vocabulary, terms, frequent, kept_terms, processed, dictionary, n_docs, pruned)
 
 
+def shares_of(spark: SparkSession, root: str, base: DataFrame, lyrics_by_song: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lyric shares that total more than zero, and the tweet shares of the same songs.
+
+    Songs without usable lyrics are left out of the training set, so their posts are not searched for.
+    """
+    t = Tables(spark, root)
+    shares = lyric_shares_of(lyrics_by_song, t.sentiment_lexicon, t.language_samples)
+    lyric_shares = stored(shares.filter("lyric_pos + lyric_neu + lyric_neg > 0"))
+    songs = stored(base.select("song_id", "song", "performer", "week").join(lyric_shares, "song_id", "left_semi"))
+    remaining = remaining_posts_of(songs, posts_of(spark, root), t.language_samples)
+    return lyric_shares, tweet_shares_of(songs, remaining, t.sentiment_lexicon)
+
+
 def training_stages(spark: SparkSession, root: str) -> TrainingStages:
     t = Tables(spark, root)
     base = stored(song_features_base(spark, root))
-    lyrics_by_song = stored(song_lyrics(spark, root))
-    lyric_shares = lyric_shares_of(lyrics_by_song, t.sentiment_lexicon, t.language_samples)
-    remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
-    tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
+    lyrics_by_song = stored(song_lyrics(spark, root).join(base, "song_id", "left_semi"))
+    lyric_shares, tweet_shares = shares_of(spark, root, base, lyrics_by_song)
     kept = stored(scored_songs_of(base, lyric_shares, tweet_shares))
     corpus = topic_corpus_of(kept, base, lyrics_by_song)
     return TrainingStages(base, lyric_shares, tweet_shares, kept, corpus_stages(corpus, t.stopwords, t.word_rules))
@@ -208,10 +220,8 @@ def training_set_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many songs each step on the way to the training set keeps and loses."""
     t = Tables(spark, root)
     base = stored(song_features_base(spark, root))
-    texts = stored(song_lyrics(spark, root).filter("lyrics is not null"))
-    lyric_shares = lyric_shares_of(texts, t.sentiment_lexicon, t.language_samples)
-    remaining = remaining_posts_of(base, posts_of(spark, root), t.language_samples)
-    tweet_shares = tweet_shares_of(base, remaining, t.sentiment_lexicon)
+    texts = stored(song_lyrics(spark, root).filter("lyrics is not null").join(base, "song_id", "left_semi"))
+    lyric_shares, tweet_shares = shares_of(spark, root, base, texts)
 
     charted = filter_chart_weeks(t.chart_entries).select(*CREDIT_KEY).distinct()
     with_audio = charted.join(t.audio_features, CREDIT_KEY, "left_semi").select(*SONG_KEY).distinct()
